@@ -41,9 +41,9 @@ def norm(v, places: int = 6):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, places) + 0.0
+        return float(f"{round(v, places):.10g}") + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places) + 0.0
+        return float(f"{round(float(v), places):.10g}") + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -79,3 +79,38 @@ def assert_same(spark_df, root: str, sql: str, places: int = 6, columns: list[st
     for x, y in zip(a, b):
         assert x == y, f"spark {x} != reference {y}"
     return len(a)
+
+
+def assert_same_large(spark, spark_df, root: str, sql: str, places: int = 6) -> None:
+    """Like :func:`assert_same` for results too large to compare in Python.
+
+    DuckDB writes its result to Parquet; Spark reads it back, both sides are
+    cast to the job's schema with doubles rounded, and ``exceptAll`` must be
+    empty both ways.
+    """
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    out = tempfile.mkdtemp(prefix="framekit-ref-") + "/ref.parquet"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    con.execute(f"COPY ({sql}) TO '{out}' (FORMAT PARQUET)")
+    con.close()
+    ref = spark.read.parquet(out)
+
+    def shaped(df):
+        cols = []
+        for name, typ in spark_df.dtypes:
+            c = F.col(name).cast(typ)
+            if typ in ("double", "float"):
+                c = F.round(c, places)
+            cols.append(c.alias(name))
+        return df.select(*cols)
+
+    a, b = shaped(spark_df), shaped(ref)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+    assert b.exceptAll(a).count() == 0
