@@ -46,6 +46,14 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs on one machine, so a private folder is shared
+        # by all of its executors; set it once as the session's checkpoint folder.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="framekit-work-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
