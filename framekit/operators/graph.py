@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framekit.operators.fuzzy import edit_similarity
+from framekit.sources.tables import reliable_checkpoint
 
 MAX_ROUNDS = 200
 
@@ -83,14 +84,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     ``vertices`` has column ``vertex``; ``edges`` has columns ``a`` and ``b``.
     Returns columns ``vertex`` and ``component``.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
-    labels = vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    both = reliable_checkpoint(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = reliable_checkpoint(vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v")))
     for _ in range(MAX_ROUNDS):
         via = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
-        new = (
+        new = reliable_checkpoint(
             labels.join(via.withColumnRenamed("a", "v"), "v", "left")
             .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint(eager=True)
         )
         changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.select("v", "label")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framekit.sources.tables import reliable_checkpoint
+
 
 def with_positions(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based gap-free position in ``order`` (which must be a total order)."""
@@ -25,7 +27,7 @@ def with_positions(df: DataFrame, order: list[Column], out: str = "position", pa
     # Partition ids and local indexes must come from one evaluation of the range
     # split; a reliable checkpoint (in the session's shared checkpoint folder)
     # fixes them before the counts are taken.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framekit.functions.text import utf16_units
+from framekit.sources.tables import reliable_checkpoint
 
 VIOLATION_COLUMNS = ["batch_id", "line_no", "column", "value", "rule"]
 
@@ -71,8 +72,8 @@ def resolve_key_conflicts(
         members = members.join(rejected_stored.select("batch_id"), "batch_id", "left_anti")
 
     contested_keys = members.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
-    cm = members.join(contested_keys, key, "left_semi").checkpoint(eager=True)
-    status = cm.select("batch_id").distinct().withColumn("_st", F.lit("U")).checkpoint(eager=True)
+    cm = reliable_checkpoint(members.join(contested_keys, key, "left_semi"))
+    status = reliable_checkpoint(cm.select("batch_id").distinct().withColumn("_st", F.lit("U")))
 
     for _ in range(max_rounds):
         if status.filter(F.col("_st") == "U").limit(1).count() == 0:
@@ -87,7 +88,7 @@ def resolve_key_conflicts(
             F.max(F.col("_acc") < F.col("batch_id")).alias("_blocked"),
             F.min(F.col("_live") == F.col("batch_id")).alias("_clear"),
         )
-        status = (
+        status = reliable_checkpoint(
             status.join(verdict, "batch_id", "left")
             .select(
                 "batch_id",
@@ -97,7 +98,6 @@ def resolve_key_conflicts(
                 .otherwise(F.lit("U"))
                 .alias("_st"),
             )
-            .checkpoint(eager=True)
         )
     else:
         raise RuntimeError("batch acceptance did not settle")

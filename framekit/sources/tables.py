@@ -36,24 +36,20 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``); every executor can reach it.
     """
-    root = None
-    try:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        root = None
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
         # A local-mode session runs on one machine, so a private folder is shared
         # by all of its executors; set it once as the session's checkpoint folder.
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="framekit-work-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="framekit-work-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -62,6 +58,15 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Survives the loss of executors, unlike a local checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared work folder for one run of a job."""
     return f"{work_root(spark)}/framekit/{purpose}-{uuid.uuid4().hex[:12]}"
