@@ -90,7 +90,7 @@ SELECT custid, min(orderdate) AS first_order, max(orderdate) AS last_order, coun
 FROM o GROUP BY custid"""
 
 
-def approx_distinct_customers_per_month(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_customers_per_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++ sketch per month)."""
     o = orders(spark, root, "orderdate", "custid")
     return o.groupBy(D.month_start("orderdate").alias("month_start")).agg(

@@ -21,7 +21,7 @@ def value_distinct_count(spark: SparkSession, root: str) -> DataFrame:
 VALUE_DISTINCT_COUNT_SQL = "SELECT count(DISTINCT some_int) AS unique_values, count(*) AS row_count FROM large_values"
 
 
-def value_approx_distinct_count(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def value_approx_distinct_count(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct non-NULL values from a HyperLogLog++ sketch.
 
     Sketches are merged, so the estimate does not depend on row order or the split.
