@@ -145,7 +145,7 @@ def amount_text_parse(spark: SparkSession, root: str) -> DataFrame:
     """Hand-typed amounts as ``decimal(12,2)``; text that is not a plain number becomes NULL."""
     n = notes(spark, root, "amount_text").withColumn("amount", C.decimal_or_null("amount_text", 12, 2))
     return n.select(
-        "note_id", "amount_text", "amount", ~(F.col("amount_text").isNotNull() & F.col("amount").isNull()).alias("is_valid")
+        "note_id", "amount_text", "amount", (~(F.col("amount_text").isNotNull() & F.col("amount").isNull())).alias("is_valid")
     )
 
 

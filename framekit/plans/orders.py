@@ -90,13 +90,31 @@ SELECT custid, min(orderdate) AS first_order, max(orderdate) AS last_order, coun
 FROM o GROUP BY custid"""
 
 
-def approx_distinct_customers_per_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per month (HyperLogLog++ sketch per month)."""
-    o = orders(spark, root, "orderdate", "custid")
-    return o.groupBy(D.month_start("orderdate").alias("month_start")).agg(
-        F.approx_count_distinct("custid", rsd).alias("approx_customers"),
+def approx_distinct_customers_per_month(
+    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct ordering customers per month.
+
+    Each month gets a HyperLogLog++ sketch (merged across tasks).  A sketch
+    can miss a few values through register collisions, which matters only
+    when the count itself is small; months whose estimate is below
+    ``exact_below`` are therefore counted exactly over just their own rows
+    (the list of such months is at most one row per month, broadcast).
+    """
+    o = orders(spark, root, "orderdate", "custid").withColumn("month_start", D.month_start("orderdate"))
+    est = o.groupBy("month_start").agg(
+        F.approx_count_distinct("custid", rsd).alias("_approx"),
         F.count(F.lit(1)).alias("num_orders"),
     )
+    small = est.filter(F.col("_approx") < exact_below).select("month_start")
+    exact = (
+        o.join(F.broadcast(small), "month_start", "left_semi")
+        .groupBy("month_start")
+        .agg(F.count_distinct("custid").alias("_exact"))
+    )
+    return est.join(exact, "month_start", "left").select(
+        "month_start", F.coalesce("_exact", "_approx").alias("approx_customers"), "num_orders"
+    )
 
 
 def monthly_order_calendar(spark: SparkSession, root: str) -> DataFrame:
