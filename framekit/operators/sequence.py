@@ -105,11 +105,18 @@ def neighbours(
     order: list[str],
     specs: list[Spec],
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """Add the neighbour values described by ``specs`` to every row of ``df``.
 
     ``order`` must be a total order within each key (for example ending in a
     unique id); all order columns sort ascending with NULL first.
+
+    ``key_counts`` (the key columns plus ``count``) or ``total_rows`` may give
+    row counts, or upper bounds of them, that are cheaper to get than counting
+    ``df`` (for example from the raw feed before deduplication); they only
+    decide which keys are split.
     """
     if not order:
         raise ValueError("an order is required")
@@ -119,10 +126,10 @@ def neighbours(
     order_cols = [F.col(c).asc_nulls_first() for c in order]
 
     if keys:
-        counts = df.groupBy(*keys).count().filter(F.col("count") > max_rows_per_task)
-        hot_rows = counts.collect()  # at most total / max_rows_per_task keys
+        counts = key_counts if key_counts is not None else df.groupBy(*keys).count()
+        hot_rows = counts.filter(F.col("count") > max_rows_per_task).collect()  # at most total / max_rows_per_task keys
     else:
-        total = df.count()
+        total = total_rows if total_rows is not None else df.count()
         hot_rows = [] if total <= max_rows_per_task else [None]
 
     if not hot_rows:

@@ -14,8 +14,13 @@ def orders(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines with exact repeated rows merged."""
-    return read_table(spark, root, "order_details").distinct()
+    """Order lines with exact repeated rows merged, hash-partitioned by ``orderid``.
+
+    Partitioning by ``orderid`` before the merge lets the merge, per-order
+    windows and aggregates, and joins on ``orderid`` share one shuffle.  An
+    order has a bounded number of lines, so no partition key is hot.
+    """
+    return read_table(spark, root, "order_details").repartition("orderid").distinct()
 
 
 def samples(spark: SparkSession, root: str, *columns: str) -> DataFrame:

@@ -13,10 +13,22 @@ from pyspark.sql import functions as F
 
 from framekit.operators import sequence as S
 from framekit.plans.common import orders
+from framekit.sources.tables import read_table
 
 _O = "WITH o AS (SELECT DISTINCT * FROM sales_orders) "
 
 
+def raw_customer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per customer in the raw feed (copies included): an upper bound found
+    with one partial aggregate, without deduplicating first."""
+    return read_table(spark, root, "sales_orders", ["custid"]).groupBy("custid").count()
+
+
+def raw_order_rows(spark: SparkSession, root: str) -> int:
+    """Rows of the raw feed, copies included (answered from Parquet metadata)."""
+    return read_table(spark, root, "sales_orders", ["orderid"]).count()
+
+
 def customer_order_neighbors(spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """Each order with the customer's previous, second previous, next and second next order ids."""
     o = orders(spark, root, "custid", "orderdate", "empid")
@@ -26,7 +38,7 @@ def customer_order_neighbors(spark: SparkSession, root: str, max_rows_per_task:
         S.lead("orderid", 1, "next_orderid"),
         S.lead("orderid", 2, "next2_orderid"),
     ]
-    res = S.neighbours(o, ["custid"], ["orderid"], specs, max_rows_per_task)
+    res = S.neighbours(o, ["custid"], ["orderid"], specs, max_rows_per_task, raw_customer_counts(spark, root))
     return res.select(
         "orderid", "custid", "orderdate", "empid", "prior_orderid", "prior2_orderid", "next_orderid", "next2_orderid"
     )
@@ -49,7 +61,8 @@ def prior_order_asof(spark: SparkSession, root: str, max_rows_per_task: int = S.
     o = orders(spark, root, "custid", "orderdate", "shippeddate", "freight")
     o = o.withColumn("_prior", F.struct("orderid", "orderdate", "shippeddate", "freight"))
     res = S.neighbours(
-        o, ["custid"], ["orderid"], [S.lag("_prior", 1, "_p1"), S.lag("orderid", 2, "prior2_orderid")], max_rows_per_task
+        o, ["custid"], ["orderid"], [S.lag("_prior", 1, "_p1"), S.lag("orderid", 2, "prior2_orderid")], max_rows_per_task,
+        raw_customer_counts(spark, root),
     )
     return res.select(
         "orderid",
@@ -74,7 +87,8 @@ FROM o WINDOW w AS (PARTITION BY custid ORDER BY orderid)"""
 def customer_order_gaps(spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """Days between each order and the same customer's previous order by order date."""
     o = orders(spark, root, "custid", "orderdate")
-    res = S.neighbours(o, ["custid"], ["orderdate", "orderid"], [S.lag("orderdate", 1, "prev_orderdate")], max_rows_per_task)
+    res = S.neighbours(o, ["custid"], ["orderdate", "orderid"], [S.lag("orderdate", 1, "prev_orderdate")], max_rows_per_task,
+                       raw_customer_counts(spark, root))
     return res.select(
         "orderid",
         "custid",
@@ -94,7 +108,7 @@ def next_shipped_date(spark: SparkSession, root: str, max_rows_per_task: int = S
     """Each order's next order's shipped date, and the next non-NULL shipped date of later orders."""
     o = orders(spark, root, "custid", "shippeddate")
     specs = [S.lead("shippeddate", 1, "next_shippeddate"), S.next_nonnull("shippeddate", "next_actual_shippeddate")]
-    res = S.neighbours(o, ["custid"], ["orderid"], specs, max_rows_per_task)
+    res = S.neighbours(o, ["custid"], ["orderid"], specs, max_rows_per_task, raw_customer_counts(spark, root))
     return res.select("orderid", "custid", "shippeddate", "next_shippeddate", "next_actual_shippeddate")
 
 
@@ -108,7 +122,7 @@ def shipped_date_carry_forward(spark: SparkSession, root: str, max_rows_per_task
     """Over all orders in id order: previous order's shipped date and the last non-NULL one before."""
     o = orders(spark, root, "empid", "shippeddate")
     specs = [S.lag("shippeddate", 1, "prior_shippeddate"), S.prev_nonnull("shippeddate", "prior_actual_shippeddate")]
-    res = S.neighbours(o, [], ["orderid"], specs, max_rows_per_task)
+    res = S.neighbours(o, [], ["orderid"], specs, max_rows_per_task, total_rows=raw_order_rows(spark, root))
     return res.select("orderid", "empid", "shippeddate", "prior_shippeddate", "prior_actual_shippeddate")
 
 

@@ -108,7 +108,10 @@ def sample_prior_reading(spark: SparkSession, root: str, max_rows_per_task: int
         F.max_by("browning_test", "sample_id").alias("_last_browning"),
     )
     per_time = per_time.withColumn("_last", F.struct("_last_id", "sample_time", "_last_browning"))
-    prior = S.neighbours(per_time, ["basin_id"], ["sample_time"], [S.lag("_last", 1, "_prior")], max_rows_per_task)
+    raw_counts = read_table(spark, root, "water_samples", ["basin_id"]).groupBy("basin_id").count()
+    prior = S.neighbours(
+        per_time, ["basin_id"], ["sample_time"], [S.lag("_last", 1, "_prior")], max_rows_per_task, raw_counts
+    )
     prior = prior.select("basin_id", "sample_time", "_prior")
     res = s.join(prior, ["basin_id", "sample_time"], "left")
     return res.select(
@@ -152,8 +155,12 @@ def basin_hourly_gap_fill(spark: SparkSession, root: str, max_rows_per_task: int
     full = grid.join(per_hour, ["basin_id", "hour_start"], "left").withColumn(
         "sample_count", F.coalesce("sample_count", F.lit(0)).cast("long")
     )
+    hours = span.select(
+        "basin_id",
+        (F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")) + 1).alias("count"),
+    )
     filled = S.neighbours(
-        full, ["basin_id"], ["hour_start"], [S.prev_nonnull("mean_browning", "_prev")], max_rows_per_task
+        full, ["basin_id"], ["hour_start"], [S.prev_nonnull("mean_browning", "_prev")], max_rows_per_task, hours
     )
     return filled.select(
         "basin_id",

@@ -65,6 +65,20 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _numeric(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, (int, float, decimal.Decimal)):
+        return float(v)
+    return norm(v)
+
+
 def assert_same(spark_df, root: str, sql: str, places: int = 6, columns: list[str] | None = None) -> int:
     scols, srows = spark_rows(spark_df)
     dcols, drows = duckdb_rows(root, sql)
@@ -73,11 +87,11 @@ def assert_same(spark_df, root: str, sql: str, places: int = 6, columns: list[st
         idx = [scols.index(c) for c in columns]
         srows = [tuple(r[i] for i in idx) for r in srows]
         drows = [tuple(r[i] for i in idx) for r in drows]
-    a = sorted((tuple(norm(v, places) for v in r) for r in srows), key=_key)
-    b = sorted((tuple(norm(v, places) for v in r) for r in drows), key=_key)
+    a = sorted(((tuple(norm(v, places) for v in r), tuple(_numeric(v) for v in r)) for r in srows), key=lambda p: _key(p[0]))
+    b = sorted(((tuple(norm(v, places) for v in r), tuple(_numeric(v) for v in r)) for r in drows), key=lambda p: _key(p[0]))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"spark {x} != reference {y}"
+    for (_, x), (_, y) in zip(a, b):
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"spark {x} != reference {y}"
     return len(a)
 
 
