@@ -9,8 +9,8 @@ accepted, so acceptance is resolved in rounds over the *contested* keys only
 (keys offered by two or more otherwise valid batches): in each round the
 earliest undecided batch of every key is either blocked by an accepted
 earlier batch or cleared, and the globally earliest undecided batch always
-settles, so the rounds end.  Small per-round state is checkpointed to cut
-lineage.
+settles, so the rounds end.  The small per-round state is checkpointed
+reliably to cut lineage.
 """
 
 from __future__ import annotations
@@ -47,10 +47,16 @@ def violation(column: str, value: Column, rule: str, when: Column) -> Column:
     )
 
 
-def explode_violations(df: DataFrame, checks: list[Column]) -> DataFrame:
-    """One row per (row, failed check), from an array of optional violation structs."""
-    v = df.select("batch_id", "line_no", F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("_v"))
-    v = v.select("batch_id", "line_no", F.explode("_v").alias("_v"))
+def with_checks(df: DataFrame, checks: list[Column]) -> DataFrame:
+    """Attach the array of failed checks (column ``_violations``) to every row."""
+    return df.withColumn("_violations", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+
+
+def explode_violations(df: DataFrame, checks: list[Column] | None = None) -> DataFrame:
+    """One row per (row, failed check), from rows carrying ``_violations`` (or ``checks``)."""
+    if checks is not None:
+        df = with_checks(df, checks)
+    v = df.select("batch_id", "line_no", F.explode("_violations").alias("_v"))
     return v.select("batch_id", "line_no", "_v.column", "_v.value", "_v.rule")
 
 
@@ -75,9 +81,11 @@ def resolve_key_conflicts(
     cm = reliable_checkpoint(members.join(contested_keys, key, "left_semi"))
     status = reliable_checkpoint(cm.select("batch_id").distinct().withColumn("_st", F.lit("U")))
 
-    for _ in range(max_rounds):
-        if status.filter(F.col("_st") == "U").limit(1).count() == 0:
-            break
+    rounds = 0
+    while status.filter(F.col("_st") == "U").limit(1).count() > 0:
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError("batch acceptance did not settle")
         st = cm.join(status, "batch_id")
         per_key = st.groupBy(key).agg(
             F.min(F.when(F.col("_st") == "A", F.col("batch_id"))).alias("_acc"),
@@ -88,19 +96,15 @@ def resolve_key_conflicts(
             F.max(F.col("_acc") < F.col("batch_id")).alias("_blocked"),
             F.min(F.col("_live") == F.col("batch_id")).alias("_clear"),
         )
-        status = reliable_checkpoint(
-            status.join(verdict, "batch_id", "left")
-            .select(
-                "batch_id",
-                F.when(F.col("_st") != "U", F.col("_st"))
-                .when(F.col("_blocked"), F.lit("R"))
-                .when(F.col("_clear"), F.lit("A"))
-                .otherwise(F.lit("U"))
-                .alias("_st"),
-            )
+        status = status.join(verdict, "batch_id", "left").select(
+            "batch_id",
+            F.when(F.col("_st") != "U", F.col("_st"))
+            .when(F.col("_blocked"), F.lit("R"))
+            .when(F.col("_clear"), F.lit("A"))
+            .otherwise(F.lit("U"))
+            .alias("_st"),
         )
-    else:
-        raise RuntimeError("batch acceptance did not settle")
+        status = reliable_checkpoint(status)
 
     rejected = status.filter(F.col("_st") == "R").join(cm, "batch_id")
     # The blocking key: one held by an accepted earlier batch.

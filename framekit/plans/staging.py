@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from framekit.operators import validate as V
 from framekit.operators.ordering import with_positions
 from framekit.plans.common import orders
-from framekit.sources.tables import new_work_dir, read_table
+from framekit.sources.tables import new_work_dir, read_table, reliable_checkpoint
 
 KEYED_WIDTH = 72
 NARROW_WIDTH = 10
@@ -82,8 +82,10 @@ def keyed_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         V.violation("some_string", F.col("some_string"), f"max_length_{KEYED_WIDTH}", V.too_wide("some_string", KEYED_WIDTH)),
         V.violation("test_id", F.col("test_id"), "unique_in_batch", F.col("_dups") > 1),
     ]
-    violations = V.explode_violations(rows, checks)
-    return rows.drop("_dups"), violations
+    # Checked once and materialised: violations, acceptance and the written
+    # table all read these rows, and the batch is never re-read from the feed.
+    rows = reliable_checkpoint(V.with_checks(rows, checks).drop("_dups"))
+    return rows.drop("_violations"), V.explode_violations(rows)
 
 
 def accept_keyed(rows: DataFrame, violations: DataFrame, stored_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +170,8 @@ def narrow_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         V.violation("some_string", F.col("some_string"), "not_null", F.col("some_string").isNull()),
         V.violation("some_string", F.col("some_string"), f"max_length_{NARROW_WIDTH}", V.too_wide("some_string", NARROW_WIDTH)),
     ]
-    return rows, V.explode_violations(rows, checks)
+    rows = reliable_checkpoint(V.with_checks(rows, checks))
+    return rows.drop("_violations"), V.explode_violations(rows)
 
 
 def narrow_stage_load(

@@ -64,7 +64,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     Survives the loss of executors, unlike a local checkpoint.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint re-runs the plan after the eager pass unless
+    # the rows are kept; keep them only for the duration of the write.
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
