@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from framekit.sources.tables import distinct_by, read_table
 
 
-def orders(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """Order headers, one row per ``orderid`` (the feed resends exact copies)."""
+def orders(spark: SparkSession, root: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """Order headers, one row per ``orderid`` (the feed resends exact copies).
+
+    ``where`` filters rows before the deduplication: copies are identical, so
+    a row predicate holds for all copies of an order or for none, and applied
+    first it reaches the Parquet scan.
+    """
     cols = ["orderid", *[c for c in columns if c != "orderid"]] if columns else None
-    return distinct_by(read_table(spark, root, "sales_orders", cols), ["orderid"])
+    raw = read_table(spark, root, "sales_orders", cols)
+    if where is not None:
+        raw = raw.filter(where)
+    return distinct_by(raw, ["orderid"])
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:

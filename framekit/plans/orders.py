@@ -221,7 +221,7 @@ def freight_percentile_disc(spark: SparkSession, root: str) -> DataFrame:
 
 def shipping_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days to ship per shipper."""
-    o = orders(spark, root, "shipperid", "orderdate", "shippeddate").filter(F.col("shippeddate").isNotNull())
+    o = orders(spark, root, "shipperid", "orderdate", "shippeddate", where=F.col("shippeddate").isNotNull())
     g = o.groupBy("shipperid").agg(
         F.count(F.lit(1)).alias("shipped_orders"),
         A.percentile_disc(F.datediff("shippeddate", "orderdate"), [0.5, 0.9, 0.99]).alias("_p"),
@@ -261,7 +261,7 @@ SELECT custid, orderid, orderdate, freight, order_count FROM r WHERE rn = 1"""
 
 def top_freight_per_employee(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """For each employee, the n orders with the highest freight (ties: smaller id first)."""
-    o = orders(spark, root, "empid", "freight").filter(F.col("freight").isNotNull())
+    o = orders(spark, root, "empid", "freight", where=F.col("freight").isNotNull())
     top = top_n_per_key(o, ["empid"], [F.col("freight").desc(), F.col("orderid").asc()], n)
     return top.select("empid", F.col("rank").cast("int"), "orderid", "freight")
 
@@ -371,8 +371,10 @@ def current_date_stamp(spark: SparkSession, root: str) -> DataFrame:
 
 def order_messages(spark: SparkSession, root: str, empid: int = 6, after: str = "2022-01-01") -> DataFrame:
     """A filled message for one employee's orders placed after a date."""
-    o = orders(spark, root, "empid", "orderdate", "shipcity", "shipcountry")
-    picked = o.filter((F.col("empid") == empid) & (F.col("orderdate") > F.lit(dt.date.fromisoformat(after))))
+    picked = orders(
+        spark, root, "empid", "orderdate", "shipcity", "shipcountry",
+        where=(F.col("empid") == empid) & (F.col("orderdate") > F.lit(dt.date.fromisoformat(after))),
+    )
     msg = T.format_message(
         "Employee %i received order %i on %s, going to %s, %s",
         "empid",
@@ -396,11 +398,12 @@ def orders_by_shipped_date(spark: SparkSession, root: str, empid: int = 6, shipp
     A NULL parameter finds the unshipped orders; the NULL-safe comparison is
     pushed to the Parquet scan.
     """
-    o = orders(spark, root, "orderdate", "shippeddate", "custid", "empid")
     p = F.lit(shipped_on).cast("date")
-    return o.filter((F.col("empid") == empid) & F.col("shippeddate").eqNullSafe(p)).select(
-        "orderid", "orderdate", "shippeddate", "custid"
+    o = orders(
+        spark, root, "orderdate", "shippeddate", "custid",
+        where=(F.col("empid") == empid) & F.col("shippeddate").eqNullSafe(p),
     )
+    return o.select("orderid", "orderdate", "shippeddate", "custid")
 
 
 ORDERS_BY_SHIPPED_DATE_SQL = _O + """
@@ -410,8 +413,8 @@ WHERE empid = 6 AND shippeddate IS NOT DISTINCT FROM CAST(NULL AS DATE)"""
 
 def shipped_off_required_date(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose shipped date is distinct from the required date (NULL-safe)."""
-    o = orders(spark, root, "requireddate", "shippeddate")
-    return o.filter(~F.col("shippeddate").eqNullSafe(F.col("requireddate"))).select(
+    o = orders(spark, root, "requireddate", "shippeddate", where=~F.col("shippeddate").eqNullSafe(F.col("requireddate")))
+    return o.select(
         "orderid", "requireddate", "shippeddate"
     )
 

@@ -294,7 +294,7 @@ def write_sorted_copy(df: DataFrame, keys: list[str], columns: list[str], path:
 def sorted_order_copy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Key-sorted copy of unshipped orders (custid, orderid, orderdate, requireddate)."""
     path = out_dir or new_work_dir(spark, "unshipped_orders_by_customer")
-    o = orders(spark, root, "custid", "orderdate", "requireddate", "shippeddate").filter(F.col("shippeddate").isNull())
+    o = orders(spark, root, "custid", "orderdate", "requireddate", where=F.col("shippeddate").isNull())
     return write_sorted_copy(o, ["custid", "orderid"], ["custid", "orderid", "orderdate", "requireddate"], path)
 
 
