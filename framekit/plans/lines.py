@@ -132,3 +132,22 @@ x AS (SELECT orderid, count(*) AS n, sum(qty * unitprice * (1 - discount)) AS v
 SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month_start, count(*) AS num_orders,
        coalesce(sum(n), 0) AS num_lines, CAST(coalesce(round(sum(v), 4), 0) AS DECIMAL(38,4)) AS revenue
 FROM o LEFT JOIN x USING (orderid) GROUP BY 1"""
+
+
+def order_lines_json(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, its lines as one JSON array of objects ordered like the line windows
+    (productid, qty, unitprice, discount); a NULL price is left out of its object."""
+    lines = order_lines(spark, root)
+    key = F.struct("productid", "qty", "unitprice", "discount")
+    return lines.groupBy("orderid").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        A.json_rows(F.col("productid"), F.col("qty"), F.col("unitprice"), F.col("discount"), order_by=key).alias("lines_json"),
+    )
+
+
+ORDER_LINES_JSON_SQL = _L + """
+SELECT orderid, count(*) AS line_count,
+  '[' || string_agg('{"productid":' || productid || ',"qty":' || qty
+     || coalesce(',"unitprice":' || CAST(unitprice AS VARCHAR), '') || ',"discount":' || CAST(discount AS VARCHAR) || '}', ','
+     ORDER BY productid NULLS FIRST, qty NULLS FIRST, unitprice NULLS FIRST, discount NULLS FIRST) || ']' AS lines_json
+FROM l GROUP BY orderid"""

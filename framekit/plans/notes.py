@@ -176,3 +176,16 @@ def amount_text_strict_load(spark: SparkSession, root: str, out_dir: str | None
     """Write the strictly converted amounts; nothing is written when any value is invalid."""
     path = out_dir or new_work_dir(spark, "amounts")
     return write_parquet(amount_text_strict_cast(spark, root), path)
+
+
+def note_tags_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned tags per note: tokens trimmed of spaces and lower-cased, empty ones dropped."""
+    t = notes(spark, root, "tags").select("note_id", F.explode(F.split("tags", ",", -1)).alias("tag"))
+    t = t.select("note_id", F.lower(F.trim("tag")).alias("tag")).filter(F.col("tag") != "")
+    return t.distinct()
+
+
+NOTE_TAGS_CLEAN_SQL = """
+SELECT DISTINCT note_id, lower(trim(tag, ' ')) AS tag
+FROM (SELECT note_id, unnest(string_split(tags, ',')) AS tag FROM order_notes WHERE tags IS NOT NULL)
+WHERE trim(tag, ' ') <> ''"""

@@ -569,3 +569,17 @@ SELECT custid, count(*) AS order_count,
      || coalesce(',"shippeddate":"' || strftime(shippeddate, '%Y-%m-%d') || '"', '')
      || coalesce(',"freight":' || CAST(freight AS VARCHAR), '') || '}', ',' ORDER BY orderid) || ']' AS orders_json
 FROM o GROUP BY custid"""
+
+
+def orders_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and distinct customers per calendar quarter of order date
+    (three-month buckets counted from 1900-01-01)."""
+    o = orders(spark, root, "orderdate", "custid")
+    return o.groupBy(D.date_bucket_months("orderdate", 3).alias("quarter_start")).agg(
+        F.count(F.lit(1)).alias("num_orders"), F.count_distinct("custid").alias("num_customers")
+    )
+
+
+ORDERS_PER_QUARTER_SQL = _O + """
+SELECT CAST(date_trunc('quarter', orderdate) AS DATE) AS quarter_start, count(*) AS num_orders,
+       count(DISTINCT custid) AS num_customers FROM o GROUP BY 1"""

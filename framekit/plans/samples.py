@@ -193,3 +193,33 @@ def sample_dedup(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 SAMPLE_DEDUP_SQL = "SELECT DISTINCT * FROM water_samples"
+
+
+def samples_per_90_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct samples per basin in fixed 90-minute buckets counted from 1900-01-01 00:00."""
+    s = samples(spark, root, "basin_id", "sample_time")
+    return s.groupBy("basin_id", D.floor_ntz("sample_time", "minute", 90).alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("sample_count")
+    )
+
+
+SAMPLES_PER_90_MINUTES_SQL = _S + """
+SELECT basin_id, time_bucket(INTERVAL 90 MINUTE, sample_time, TIMESTAMP '1900-01-01 00:00:00') AS bucket_start,
+       count(*) AS sample_count FROM s GROUP BY 1, 2"""
+
+
+def basin_monthly_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per basin and month of sample time: distinct samples and the highest and lowest result."""
+    s = samples(spark, root, "basin_id", "sample_time", *TEST_COLUMNS)
+    return s.groupBy("basin_id", D.month_start("sample_time").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.max(highest_result()).alias("highest_result"),
+        F.min(lowest_result()).alias("lowest_result"),
+    )
+
+
+BASIN_MONTHLY_EXTREMES_SQL = _S + """
+SELECT basin_id, CAST(date_trunc('month', sample_time) AS DATE) AS month_start, count(*) AS n_samples,
+       max(greatest(browning_test, richter_test, kelvin_test, harris_test, patel_test)) AS highest_result,
+       min(least(browning_test, richter_test, kelvin_test, harris_test, patel_test)) AS lowest_result
+FROM s GROUP BY 1, 2"""

@@ -101,3 +101,11 @@ def territory_fuzzy_search(spark: SparkSession, root: str, probe: str = "Midwest
     return Z.fuzzy_search(s, "sales_territory", probe, min_similarity, tie_break="state_code").select(
         "state_code", "sales_territory", "edit_distance", "edit_similarity", "jaro_winkler"
     )
+
+
+def territory_states_json(spark: SparkSession, root: str) -> DataFrame:
+    """Per territory as stored (NULL left out), a JSON array of its states as objects, by code."""
+    s = states(spark, root).filter(F.col("sales_territory").isNotNull())
+    return s.groupBy("sales_territory").agg(
+        A.json_rows(F.col("state_code"), F.col("state_name"), order_by=F.col("state_code")).alias("states_json")
+    )

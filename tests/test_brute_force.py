@@ -280,3 +280,12 @@ def test_current_date_stamp_laws(spark, root):
     assert on == local.date()
     assert len(got) == len(distinct_orders(root))
     assert abs((local - start).total_seconds()) < 3600 * 30 and utc is not None
+
+
+def test_territory_states_json(spark, root):
+    want = {}
+    for r in sorted(rows(root, "states"), key=lambda r: r["state_code"]):
+        if r["sales_territory"] is not None:
+            want.setdefault(r["sales_territory"], []).append({"state_code": r["state_code"], "state_name": r["state_name"]})
+    got = {t: json.loads(doc) for t, doc in (tuple(r) for r in states.territory_states_json(spark, root).collect())}
+    assert got == want

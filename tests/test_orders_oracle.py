@@ -34,6 +34,7 @@ CASES = [
     (Q.vowel_city_regex, Q.VOWEL_CITY_SQL),
     (Q.employee_order_ids_json, Q.EMPLOYEE_ORDER_IDS_JSON_SQL),
     (Q.customer_orders_json_export, Q.CUSTOMER_ORDERS_JSON_EXPORT_SQL),
+    (Q.orders_per_quarter, Q.ORDERS_PER_QUARTER_SQL),
     (QS.customer_order_neighbors, QS.CUSTOMER_ORDER_NEIGHBORS_SQL),
     (QS.prior_order_asof, QS.PRIOR_ORDER_ASOF_SQL),
     (QS.customer_order_gaps, QS.CUSTOMER_ORDER_GAPS_SQL),

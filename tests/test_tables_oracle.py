@@ -36,6 +36,10 @@ CASES = [
     (ST.territory_lists_normalized, ST.TERRITORY_LISTS_NORMALIZED_SQL),
     (ST.territory_base64_roundtrip, ST.TERRITORY_BASE64_ROUNDTRIP_SQL),
     (V.value_distinct_count, V.VALUE_DISTINCT_COUNT_SQL),
+    (SA.samples_per_90_minutes, SA.SAMPLES_PER_90_MINUTES_SQL),
+    (SA.basin_monthly_extremes, SA.BASIN_MONTHLY_EXTREMES_SQL),
+    (L.order_lines_json, L.ORDER_LINES_JSON_SQL),
+    (N.note_tags_clean, N.NOTE_TAGS_CLEAN_SQL),
 ]
 
 
