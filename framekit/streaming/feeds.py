@@ -14,6 +14,9 @@ or daylight-saving rule moves them.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +81,10 @@ def run_hourly_sample_stream(spark: SparkSession, feed: str, work_dir: str) -> D
 
     Hours still open when the bounded feed ends (within the lateness
     allowance of the newest reading) are closed by one final batch over only
-    those hours, written once next to the stream's output.
+    those hours.  That batch is written apart from the stream's committed
+    output, so running again after more files arrive resumes the stream from
+    its checkpoint and closes the then-open hours afresh: nothing is lost or
+    counted twice.
     """
     q = (
         hourly_sample_stream(read_feed(spark, feed))
@@ -94,13 +100,33 @@ def run_hourly_sample_stream(spark: SparkSession, feed: str, work_dir: str) -> D
         f"{work_dir}/closed"
     )
     emitted = closed.select("basin_id", "hour_start")
-    tail = counted_readings(spark.read.parquet(feed)).join(emitted, ["basin_id", "hour_start"], "left_anti")
+    readings = spark.read.parquet(feed)
+    watermark = final_watermark(q)
+    if watermark is not None:
+        # Hours closing before the watermark were emitted by the stream; only
+        # readings of later hours are read again (the filter reaches the scan).
+        earliest_open = watermark - dt.timedelta(hours=1 + LATE_AFTER_HOUR_END_HOURS)
+        readings = readings.filter(F.col("sample_time") >= F.lit(earliest_open).cast("timestamp_ntz"))
+    tail = counted_readings(readings).join(emitted, ["basin_id", "hour_start"], "left_anti")
     tail = tail.dropDuplicates(["sample_id"]).groupBy("basin_id", "hour_start").agg(F.count(F.lit(1)).alias("sample_count"))
-    tail.write.mode("errorifexists").parquet(f"{work_dir}/closed_at_end")
-    final_tail = spark.read.parquet(f"{work_dir}/closed_at_end")
+    # This run's closing of still-open hours is kept apart from the stream's
+    # committed output; a later run over more data computes its own.
+    tail_path = f"{work_dir}/closed_at_end/{uuid.uuid4().hex}"
+    tail.write.mode("errorifexists").parquet(tail_path)
+    final_tail = spark.read.parquet(tail_path)
     return closed.select("basin_id", "hour_start", "sample_count").unionByName(final_tail)
 
 
+def final_watermark(query) -> dt.datetime | None:
+    """The highest event-time watermark a finished query reached, as a zone-free time."""
+    marks = []
+    for p in query.recentProgress:
+        w = (p.get("eventTime") or {}).get("watermark")
+        if w:
+            marks.append(dt.datetime.fromisoformat(w.replace("Z", "+00:00")).replace(tzinfo=None))
+    return max(marks) if marks else None
+
+
 def hourly_sample_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Hourly sample counts per basin from the lab feed read as a stream."""
     return run_hourly_sample_stream(spark, table_path(root, "water_samples"), work_dir or new_work_dir(spark, "hourly_samples"))

@@ -40,3 +40,19 @@ def test_order_dedup_survives_restart_with_resent_file(spark, data_dir):
     assert len(ids) == len(set(ids)) == len(set(rows.column("orderid").to_pylist()))
     assert first < len(ids)
     shutil.rmtree(feed)
+
+
+def test_hourly_counts_close_open_hours_from_a_second_file(spark, data_dir):
+    """Readings split over two arrivals; the second run must neither lose nor double hours."""
+    root = f"{data_dir.rstrip('/')}/sf0.001"
+    rows = pq.read_table(f"{root}/water_samples.parquet")
+    feed, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    order = rows.sort_by("received_time")
+    half = order.num_rows // 2
+    pq.write_table(order.slice(0, half), f"{feed}/part-0.parquet")
+    FS.run_hourly_sample_stream(spark, feed, work)
+    pq.write_table(order.slice(half, order.num_rows - half), f"{feed}/part-1.parquet")
+    got = FS.run_hourly_sample_stream(spark, feed, work)
+    ref = tempfile.mkdtemp()
+    pq.write_table(rows, f"{ref}/water_samples.parquet")
+    assert_same(got, ref, FS.HOURLY_SAMPLE_STREAM_SQL)
