@@ -20,7 +20,7 @@ from framekit.operators import aggregates as A
 from framekit.operators.ordering import top_n_per_key, with_positions
 from framekit.plans.common import orders
 
-# Distinct orders, as a SQL prelude for the reference queries.
+# Distinct orders, as a prelude for the SQL statements below.
 _O = "WITH o AS (SELECT DISTINCT * FROM sales_orders) "
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result, ignoring row order."""
+"""Comparing a Spark result with the result of SQL run by DuckDB, ignoring row order."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ def assert_same(spark_df, root: str, sql: str, places: int = 6, columns: list[st
     b = sorted(((tuple(norm(v, places) for v in r), tuple(_numeric(v) for v in r)) for r in drows), key=lambda p: _key(p[0]))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for (_, x), (_, y) in zip(a, b):
-        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"spark {x} != reference {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"spark {x} != duckdb {y}"
     return len(a)
 
 

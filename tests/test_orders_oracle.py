@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_dir, dataset, job, sql):
+def test_matches_sql(spark, data_dir, dataset, job, sql):
     root = f"{data_dir.rstrip('/')}/{dataset}"
     assert_same(job(spark, root), root, sql)
 
@@ -61,7 +61,7 @@ SEQUENCE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SEQUENCE_CASES, ids=[c[0].__name__ for c in SEQUENCE_CASES])
-def test_split_hot_keys_matches_reference(spark, data_dir, job, sql):
+def test_split_hot_keys_matches_sql(spark, data_dir, job, sql):
     """With a tiny per-task limit every busy customer is split into buckets."""
     root = f"{data_dir.rstrip('/')}/sf0.01"
     assert_same(job(spark, root, max_rows_per_task=7), root, sql)

@@ -10,7 +10,7 @@ from framekit.streaming import feeds as FS
 from tests.compare import assert_same
 
 
-def test_hourly_counts_match_reference(spark, data_dir):
+def test_hourly_counts_match_sql(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/odd"
     assert_same(FS.hourly_sample_counts(spark, root, tempfile.mkdtemp()), root, FS.HOURLY_SAMPLE_STREAM_SQL)
 
@@ -20,7 +20,7 @@ def test_extremes_match_batch(spark, data_dir):
     assert_same(FS.basin_extremes_streamed(spark, root, tempfile.mkdtemp()), root, SA.BASIN_EXTREMES_SQL)
 
 
-def test_order_dedup_matches_reference(spark, data_dir):
+def test_order_dedup_matches_sql(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/odd"
     assert_same(FS.orders_deduplicated_stream(spark, root, tempfile.mkdtemp()), root, FS.ORDER_STREAM_DEDUP_SQL)
 

@@ -45,23 +45,23 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_dir, dataset, job, sql):
+def test_matches_sql(spark, data_dir, dataset, job, sql):
     root = f"{data_dir.rstrip('/')}/{dataset}"
     assert_same(job(spark, root), root, sql)
 
 
-def test_prior_reading_split_matches_reference(spark, data_dir):
+def test_prior_reading_split_matches_sql(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.01"
     assert_same(SA.sample_prior_reading(spark, root, max_rows_per_task=50), root, SA.SAMPLE_PRIOR_READING_SQL)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_gap_fill_matches_reference(spark, data_dir, dataset):
+def test_gap_fill_matches_sql(spark, data_dir, dataset):
     root = f"{data_dir.rstrip('/')}/{dataset}"
     assert_same_large(spark, SA.basin_hourly_gap_fill(spark, root), root, SA.BASIN_HOURLY_GAP_FILL_SQL)
 
 
-def test_gap_fill_split_matches_reference(spark, data_dir):
+def test_gap_fill_split_matches_sql(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.001"
     job = SA.basin_hourly_gap_fill(spark, root, max_rows_per_task=5000)
     assert_same_large(spark, job, root, SA.BASIN_HOURLY_GAP_FILL_SQL)
