@@ -19,6 +19,7 @@ from framekit.functions import text as T
 from framekit.operators import aggregates as A
 from framekit.operators.ordering import top_n_per_key, with_positions
 from framekit.plans.common import orders
+from framekit.sources.tables import new_work_dir, read_table, reliable_checkpoint
 
 # Distinct orders, as a prelude for the SQL statements below.
 _O = "WITH o AS (SELECT DISTINCT * FROM sales_orders) "
@@ -102,13 +103,18 @@ def approx_distinct_customers_per_month(
     (the list of such months is at most one row per month, broadcast).
     """
     o = orders(spark, root, "orderdate", "custid").withColumn("month_start", D.month_start("orderdate"))
-    est = o.groupBy("month_start").agg(
-        F.approx_count_distinct("custid", rsd).alias("_approx"),
-        F.count(F.lit(1)).alias("num_orders"),
+    est = reliable_checkpoint(
+        o.groupBy("month_start").agg(
+            F.approx_count_distinct("custid", rsd).alias("_approx"), F.count(F.lit(1)).alias("num_orders")
+        )
     )
     small = est.filter(F.col("_approx") < exact_below).select("month_start")
+    # Resent copies do not change a distinct count, so the exact pass reads raw rows.
+    raw = read_table(spark, root, "sales_orders", ["orderdate", "custid"]).withColumn(
+        "month_start", D.month_start("orderdate")
+    )
     exact = (
-        o.join(F.broadcast(small), "month_start", "left_semi")
+        raw.join(F.broadcast(small), "month_start", "left_semi")
         .groupBy("month_start")
         .agg(F.count_distinct("custid").alias("_exact"))
     )
@@ -124,8 +130,9 @@ def monthly_order_calendar(spark: SparkSession, root: str) -> DataFrame:
     depends on the span, not on the number of orders.
     """
     o = orders(spark, root, "orderdate", "shippeddate").withColumn("month_start", D.month_start("orderdate"))
-    counts = o.groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("num_orders"), F.count("shippeddate").alias("shipped_orders")
+    # One row per month: materialised once for the span and the zero-filling join.
+    counts = reliable_checkpoint(
+        o.groupBy("month_start").agg(F.count(F.lit(1)).alias("num_orders"), F.count("shippeddate").alias("shipped_orders"))
     )
     span = counts.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
@@ -499,13 +506,13 @@ FROM o WHERE shipcity IS NOT NULL GROUP BY shipcity"""
 
 def vowel_city_like(spark: SparkSession, root: str, pattern: str = "[AEIOU]%[^AEIOU]") -> DataFrame:
     """Distinct cities matching a case-insensitive wildcard pattern with character classes."""
-    cities = spark.read.parquet(f"{root.rstrip('/')}/sales_orders.parquet").select("shipcity")
+    cities = read_table(spark, root, "sales_orders", ["shipcity"])
     return cities.filter(T.like_match("shipcity", pattern)).distinct()
 
 
 def vowel_city_regex(spark: SparkSession, root: str, pattern: str = "^[AEIOU].*[^AEIOU]$") -> DataFrame:
     """Distinct cities matching a regular expression with the case-insensitive flag."""
-    cities = spark.read.parquet(f"{root.rstrip('/')}/sales_orders.parquet").select("shipcity")
+    cities = read_table(spark, root, "sales_orders", ["shipcity"])
     return cities.filter(T.regex_match("shipcity", "(?s)" + pattern, flags="i")).distinct()
 
 
@@ -552,8 +559,6 @@ def write_json_documents(df: DataFrame, path: str, column: str) -> None:
 
 def customer_orders_json_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export each customer's orders as one JSON document to a folder and return the rows."""
-    from framekit.sources.tables import new_work_dir
-
     path = out_dir or new_work_dir(spark, "customer_orders_json")
     res = customer_orders_json(orders(spark, root, "custid", "orderdate", "shippeddate", "freight"))
     doc = F.concat(

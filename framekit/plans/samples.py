@@ -14,7 +14,7 @@ from framekit.functions import dates as D
 from framekit.operators import aggregates as A
 from framekit.operators import sequence as S
 from framekit.plans.common import TEST_COLUMNS, samples
-from framekit.sources.tables import new_work_dir, read_table
+from framekit.sources.tables import new_work_dir, read_table, reliable_checkpoint
 
 _S = "WITH s AS (SELECT DISTINCT * FROM water_samples) "
 
@@ -147,8 +147,12 @@ def basin_hourly_gap_fill(spark: SparkSession, root: str, max_rows_per_task: int
     s = samples(spark, root, "basin_id", "sample_time", "browning_test").withColumn(
         "hour_start", D.floor_ntz("sample_time", "hour")
     )
-    per_hour = s.groupBy("basin_id", "hour_start").agg(
-        F.count(F.lit(1)).alias("sample_count"), F.avg("browning_test").alias("mean_browning")
+    # One row per basin and observed hour, bounded by the time span: materialised
+    # once so the span, the grid join and the carry all read it, not the raw feed.
+    per_hour = reliable_checkpoint(
+        s.groupBy("basin_id", "hour_start").agg(
+            F.count(F.lit(1)).alias("sample_count"), F.avg("browning_test").alias("mean_browning")
+        )
     )
     span = per_hour.groupBy("basin_id").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = span.select("basin_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
