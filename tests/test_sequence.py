@@ -59,3 +59,21 @@ def test_positions_are_gap_free_and_ordered(spark):
     got.sort(key=lambda r: r["position"])
     assert [r["position"] for r in got] == list(range(1, 301))
     assert [(r["t"], r["id"]) for r in got] == sorted([(r["t"], r["id"]) for r in got], key=lambda x: (-x[0], x[1]))
+
+
+@pytest.mark.parametrize("partitions", [3, 17])
+def test_results_do_not_depend_on_partition_count(spark, data_dir, partitions):
+    from framekit.plans import order_sequences, orders
+
+    root = f"{data_dir.rstrip('/')}/sf0.001"
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        base_sort = [tuple(r) for r in orders.sort_orders(spark, root).collect()]
+        base_nb = sorted(tuple(r) for r in order_sequences.customer_order_neighbors(spark, root, max_rows_per_task=9).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        assert [tuple(r) for r in orders.sort_orders(spark, root).collect()] == base_sort
+        got = sorted(tuple(r) for r in order_sequences.customer_order_neighbors(spark, root, max_rows_per_task=9).collect())
+        assert got == base_nb
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
