@@ -9,7 +9,7 @@ lives in one task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rank accuracy of the approximate percentile sketch (relative rank error 1/accuracy).
@@ -118,4 +118,31 @@ def json_object(key: Column | str, value: Column | str) -> Column:
             )
         )
     )
-    return F.to_json(F.map_from_entries(entries))
+    keys = F.transform(entries, lambda e: e["k"])
+    return F.when(
+        F.size(F.array_distinct(keys)) != F.size(keys), F.raise_error(F.lit("repeated key in JSON object"))
+    ).otherwise(F.to_json(F.map_from_entries(entries)))
+
+
+def join_key_aggregate(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    key_counts: DataFrame,
+    max_rows_per_task: int,
+) -> DataFrame:
+    """Attach a per-key aggregate to every row without one task holding a hot key's rows.
+
+    Keys with more than ``max_rows_per_task`` rows (at most total /
+    ``max_rows_per_task`` of them, collected as a list) take a broadcast join
+    against only their own aggregate rows; the other keys take the ordinary
+    shuffle join.  ``key_counts`` holds ``key`` and ``count`` (upper bounds are
+    fine).
+    """
+    hot = [r[key] for r in key_counts.filter(F.col("count") > max_rows_per_task).select(key).collect()]
+    if not hot:
+        return rows.join(per_key, key)
+    is_hot = F.col(key).isin(hot)
+    hot_part = rows.filter(is_hot).join(F.broadcast(per_key.filter(is_hot)), key)
+    cold_part = rows.filter(~is_hot).join(per_key.filter(~is_hot), key)
+    return hot_part.unionByName(cold_part)

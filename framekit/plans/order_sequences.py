@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framekit.operators import aggregates as A
 from framekit.operators import sequence as S
 from framekit.plans.common import orders
 from framekit.sources.tables import read_table
@@ -132,19 +133,22 @@ SELECT orderid, empid, shippeddate, lag(shippeddate) OVER (ORDER BY orderid) AS
 FROM o"""
 
 
-def first_last_shipped(spark: SparkSession, root: str) -> DataFrame:
+def first_last_shipped(spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """Per order, the first and last non-NULL shipped dates among the customer's orders.
 
     The pair is a per-customer aggregate (partial in every task) joined back
-    on the customer; adaptive execution splits a skewed customer's join
-    partition.
+    on the customer; customers with very many orders are joined against a
+    broadcast of their own few aggregate rows, so no task holds all their rows.
     """
     o = orders(spark, root, "custid", "shippeddate")
     shipped = F.when(F.col("shippeddate").isNotNull(), F.struct("orderid", "shippeddate"))
     per_cust = o.groupBy("custid").agg(
         F.min(shipped)["shippeddate"].alias("first_shipped"), F.max(shipped)["shippeddate"].alias("last_shipped")
     )
-    return o.select("orderid", "custid").join(per_cust, "custid").select("orderid", "custid", "first_shipped", "last_shipped")
+    joined = A.join_key_aggregate(
+        o.select("orderid", "custid"), per_cust, "custid", raw_customer_counts(spark, root), max_rows_per_task
+    )
+    return joined.select("orderid", "custid", "first_shipped", "last_shipped")
 
 
 FIRST_LAST_SHIPPED_SQL = _O + """
