@@ -289,3 +289,17 @@ def test_territory_states_json(spark, root):
             want.setdefault(r["sales_territory"], []).append({"state_code": r["state_code"], "state_name": r["state_name"]})
     got = {t: json.loads(doc) for t, doc in (tuple(r) for r in states.territory_states_json(spark, root).collect())}
     assert got == want
+
+
+def test_log_product_equals_product_for_positive_prices(spark, root):
+    from framekit.plans import lines
+
+    prod = {r[0]: r[1] for r in lines.order_price_product(spark, root).collect()}
+    checked = 0
+    for orderid, logp, nonpos in (tuple(r) for r in lines.order_price_log_product(spark, root).collect()):
+        if nonpos:
+            assert logp is None
+        elif logp is not None and prod[orderid] not in (None, float("inf")):
+            assert math.isclose(logp, prod[orderid], rel_tol=1e-9)
+            checked += 1
+    assert checked > 0
