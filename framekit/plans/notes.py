@@ -189,3 +189,21 @@ NOTE_TAGS_CLEAN_SQL = """
 SELECT DISTINCT note_id, lower(trim(tag, ' ')) AS tag
 FROM (SELECT note_id, unnest(string_split(tags, ',')) AS tag FROM order_notes WHERE tags IS NOT NULL)
 WHERE trim(tag, ' ') <> ''"""
+
+
+# Reference codes such as ABC-12345-XY: capitals, digits, capitals joined by hyphens.
+REFERENCE_CODE_PATTERN = "[A-Z]+-[0-9]+-[A-Z]+"
+
+
+def note_reference_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every reference code written in note text, one row per occurrence with its 1-based ordinal."""
+    n = notes(spark, root, "note_text").select(
+        "note_id", F.posexplode(F.regexp_extract_all("note_text", F.lit(REFERENCE_CODE_PATTERN), 0)).alias("_pos", "code")
+    )
+    return n.select("note_id", (F.col("_pos") + 1).cast("long").alias("ordinal"), "code")
+
+
+NOTE_REFERENCE_CODES_SQL = """
+SELECT note_id, CAST(generate_subscripts(regexp_extract_all(note_text, '[A-Z]+-[0-9]+-[A-Z]+'), 1) AS BIGINT) AS ordinal,
+       unnest(regexp_extract_all(note_text, '[A-Z]+-[0-9]+-[A-Z]+')) AS code
+FROM order_notes WHERE note_text IS NOT NULL"""

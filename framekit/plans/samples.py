@@ -227,3 +227,25 @@ SELECT basin_id, CAST(date_trunc('month', sample_time) AS DATE) AS month_start,
        max(greatest(browning_test, richter_test, kelvin_test, harris_test, patel_test)) AS highest_result,
        min(least(browning_test, richter_test, kelvin_test, harris_test, patel_test)) AS lowest_result
 FROM s GROUP BY 1, 2"""
+
+
+# Result values the lab writes when a test could not be read.
+SENTINEL_RESULTS = [99.99, -1.0]
+
+
+def samples_sentinel_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per basin and month of sample time: distinct samples, those with any sentinel result, and their share."""
+    s = samples(spark, root, "basin_id", "sample_time", *TEST_COLUMNS)
+    flagged = F.greatest(*[F.col(c).isin(SENTINEL_RESULTS) for c in TEST_COLUMNS])
+    g = s.groupBy("basin_id", D.month_start("sample_time").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.count_if(F.coalesce(flagged, F.lit(False))).alias("n_sentinel")
+    )
+    return g.withColumn("sentinel_share", F.col("n_sentinel") / F.col("n_samples"))
+
+
+SAMPLES_SENTINEL_SHARE_SQL = _S + """
+SELECT basin_id, CAST(date_trunc('month', sample_time) AS DATE) AS month_start, count(*) AS n_samples,
+       count(*) FILTER (WHERE browning_test IN (99.99, -1.0) OR richter_test IN (99.99, -1.0) OR kelvin_test IN (99.99, -1.0)
+                        OR harris_test IN (99.99, -1.0) OR patel_test IN (99.99, -1.0)) AS n_sentinel,
+       n_sentinel / count(*) AS sentinel_share
+FROM s GROUP BY 1, 2"""

@@ -40,6 +40,8 @@ CASES = [
     (SA.basin_monthly_extremes, SA.BASIN_MONTHLY_EXTREMES_SQL),
     (L.order_lines_json, L.ORDER_LINES_JSON_SQL),
     (N.note_tags_clean, N.NOTE_TAGS_CLEAN_SQL),
+    (N.note_reference_codes, N.NOTE_REFERENCE_CODES_SQL),
+    (SA.samples_sentinel_share, SA.SAMPLES_SENTINEL_SHARE_SQL),
 ]
 
 
