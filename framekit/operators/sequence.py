@@ -5,7 +5,8 @@ the same key (or of the whole table when there is no key) in a given order:
 
 * ``lag(col, n)`` / ``lead(col, n)``: the value n rows before / after;
 * ``prev_nonnull(col)`` / ``next_nonnull(col)``: the nearest earlier / later
-  non-NULL value, which carries an observation forward or backward.
+  non-NULL value, which carries an observation forward or backward;
+* ``running_sum(col)``: the running total from the first row.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, and a
 window with no key sends the whole table to one task.  When one key may hold a
@@ -70,6 +71,11 @@ def next_nonnull(col: str, out: str | None = None) -> Spec:
     return Spec(out or f"{col}_next_nonnull", "next_nonnull", col, 1)
 
 
+def running_sum(col: str, out: str | None = None) -> Spec:
+    """Sum of the non-NULL values from the first row through this one (NULL while all are NULL)."""
+    return Spec(out or f"{col}_running_sum", "running_sum", col, 1)
+
+
 def _order_number(c: Column, dtype: str) -> Column:
     """A double that never decreases along the column's order."""
     if dtype == "date":
@@ -94,6 +100,8 @@ def _local_values(specs: list[Spec], w) -> dict[str, Column]:
             out[s.out] = F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
         elif s.kind == "next_nonnull":
             out[s.out] = F.first(c, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+        elif s.kind == "running_sum":
+            out[s.out] = F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0))
         else:
             raise ValueError(f"unknown neighbour kind {s.kind!r}")
     return out
@@ -169,6 +177,7 @@ def neighbours(
     hot = hot.withColumns(_local_values(specs, w)).withColumns(
         {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(w_all)}
     )
+    local_types = dict(hot.dtypes)
 
     lag_specs = [s for s in specs if s.kind == "lag"]
     lead_specs = [s for s in specs if s.kind == "lead"]
@@ -178,6 +187,7 @@ def neighbours(
     lead_cols = sorted({s.col for s in lead_specs})
     prev_cols = sorted({s.col for s in specs if s.kind == "prev_nonnull"})
     next_cols = sorted({s.col for s in specs if s.kind == "next_nonnull"})
+    sum_cols = sorted({s.col for s in specs if s.kind == "running_sum"})
 
     # Summary: a few values at each end of every bucket.
     aggs = [F.count(F.lit(1)).alias("_size")]
@@ -191,6 +201,8 @@ def neighbours(
         aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_rn"))).alias(f"_last_{c}"))
     for c in next_cols:
         aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_rn"))).alias(f"_first_{c}"))
+    for c in sum_cols:
+        aggs.append(F.sum(F.col(c)).alias(f"_total_{c}"))
     summary = hot.groupBy(*part).agg(*aggs)
 
     ws = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_bucket") if keys else Window.orderBy("_bucket")
@@ -210,6 +222,8 @@ def neighbours(
         carry_cols[f"_carry_first_{c}"] = F.first(f"_first_{c}", ignorenulls=True).over(
             ws.rowsBetween(1, Window.unboundedFollowing)
         )
+    for c in sum_cols:
+        carry_cols[f"_carry_sum_{c}"] = F.sum(f"_total_{c}").over(ws.rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.withColumns(carry_cols).select(*keys, "_bucket", *carry_cols.keys())
     # The single-partition window above runs over one row per bucket only.
     if len(splits) - 1 <= MAX_BROADCAST_BUCKETS:
@@ -230,8 +244,13 @@ def neighbours(
             fixes[s.out] = F.when(F.col("_rn") + s.n > F.col("_cnt"), from_carry).otherwise(local)
         elif s.kind == "prev_nonnull":
             fixes[s.out] = F.coalesce(local, F.col(f"_carry_last_{s.col}"))
-        else:
+        elif s.kind == "next_nonnull":
             fixes[s.out] = F.coalesce(local, F.col(f"_carry_first_{s.col}"))
+        else:
+            before = F.col(f"_carry_sum_{s.col}")
+            fixes[s.out] = F.when(local.isNull() & before.isNull(), local).otherwise(
+                F.coalesce(local, F.lit(0)) + F.coalesce(before, F.lit(0))
+            ).cast(local_types[s.out])
     fixed = fixed.withColumns(fixes).select(*df.columns, *[s.out for s in specs])
 
     if cold is None:

@@ -155,3 +155,33 @@ FIRST_LAST_SHIPPED_SQL = _O + """
 SELECT orderid, custid,
        first(shippeddate IGNORE NULLS) OVER w AS first_shipped, last(shippeddate IGNORE NULLS) OVER w AS last_shipped
 FROM o WINDOW w AS (PARTITION BY custid ORDER BY orderid ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+
+def customer_running_freight(spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
+    """Per order, the customer's running freight total and the mean freight of this and the
+    two previous orders, in order-id order.
+
+    Both come from the skew-safe neighbour operator (a carried running total
+    and two lagged values), so a customer with a third of all orders is split
+    across tasks like any hot key.
+    """
+    o = orders(spark, root, "custid", "freight")
+    specs = [S.running_sum("freight", "_run"), S.lag("freight", 1, "_f1"), S.lag("freight", 2, "_f2")]
+    res = S.neighbours(o, ["custid"], ["orderid"], specs, max_rows_per_task, raw_customer_counts(spark, root))
+    last3 = [F.col("freight"), F.col("_f1"), F.col("_f2")]
+    present = sum(F.when(c.isNotNull(), 1).otherwise(0) for c in last3)
+    total = sum(F.coalesce(c.cast("double"), F.lit(0.0)) for c in last3)
+    return res.select(
+        "orderid",
+        "custid",
+        "freight",
+        F.coalesce(F.col("_run"), F.lit(0)).cast("decimal(38,4)").alias("running_freight"),
+        F.when(present > 0, total / present).alias("moving_avg3"),
+    )
+
+
+CUSTOMER_RUNNING_FREIGHT_SQL = _O + """
+SELECT orderid, custid, freight,
+       CAST(coalesce(sum(freight) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DECIMAL(38,4)) AS running_freight,
+       avg(CAST(freight AS DOUBLE)) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg3
+FROM o WINDOW w AS (PARTITION BY custid ORDER BY orderid)"""

@@ -41,6 +41,7 @@ CASES = [
     (QS.next_shipped_date, QS.NEXT_SHIPPED_DATE_SQL),
     (QS.shipped_date_carry_forward, QS.SHIPPED_DATE_CARRY_FORWARD_SQL),
     (QS.first_last_shipped, QS.FIRST_LAST_SHIPPED_SQL),
+    (QS.customer_running_freight, QS.CUSTOMER_RUNNING_FREIGHT_SQL),
 ]
 
 
@@ -58,6 +59,7 @@ SEQUENCE_CASES = [
     (QS.next_shipped_date, QS.NEXT_SHIPPED_DATE_SQL),
     (QS.shipped_date_carry_forward, QS.SHIPPED_DATE_CARRY_FORWARD_SQL),
     (QS.first_last_shipped, QS.FIRST_LAST_SHIPPED_SQL),
+    (QS.customer_running_freight, QS.CUSTOMER_RUNNING_FREIGHT_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ SPECS = [
     S.lead("v", 2, "lead2"),
     S.prev_nonnull("v", "prev_nn"),
     S.next_nonnull("v", "next_nn"),
+    S.running_sum("v", "run"),
 ]
 
 
@@ -40,6 +41,7 @@ def plain(df, keys):
         F.lead("v", 1).over(w).alias("lead1"), F.lead("v", 2).over(w).alias("lead2"),
         F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_nn"),
         F.first("v", True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("next_nn"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
     )
 
 
@@ -49,7 +51,7 @@ def plain(df, keys):
 def test_matches_plain_window(spark, seed, keys, max_rows):
     df = spark.createDataFrame(rows(seed), "k int, t int, id int, v int")
     got = S.neighbours(df, keys, ["t", "id"], SPECS, max_rows_per_task=max_rows)
-    cols = ["k", "t", "id", "v", "lag1", "lag3", "lead1", "lead2", "prev_nn", "next_nn"]
+    cols = ["k", "t", "id", "v", "lag1", "lag3", "lead1", "lead2", "prev_nn", "next_nn", "run"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in plain(df, keys).collect())
 
 
