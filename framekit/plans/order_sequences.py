@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from framekit.operators import aggregates as A
 from framekit.operators import sequence as S
 from framekit.plans.common import orders
-from framekit.sources.tables import read_table
+from framekit.sources.tables import read_table, reliable_checkpoint
 
 _O = "WITH o AS (SELECT DISTINCT * FROM sales_orders) "
 
@@ -185,3 +185,50 @@ SELECT orderid, custid, freight,
        CAST(coalesce(sum(freight) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DECIMAL(38,4)) AS running_freight,
        avg(CAST(freight AS DOUBLE)) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg3
 FROM o WINDOW w AS (PARTITION BY custid ORDER BY orderid)"""
+
+
+def customer_monthly_freight_filled(
+    spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """Per customer, every month from its first to its last order month with the month's
+    order count and freight total, and the last month with orders' total carried forward.
+
+    The monthly aggregate (partial in every task) has one row per customer and
+    month, so even the largest customer becomes a few rows per month before the
+    grid and the carry are built.
+    """
+    o = orders(spark, root, "custid", "orderdate", "freight").withColumn("month_start", F.trunc("orderdate", "month"))
+    # Materialised once: the span, the grid join and the carry all read it.
+    per_month = reliable_checkpoint(
+        o.groupBy("custid", "month_start").agg(
+            F.count(F.lit(1)).alias("num_orders"), F.sum("freight").cast("decimal(38,4)").alias("month_freight")
+        )
+    )
+    span = per_month.groupBy("custid").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    grid = span.select("custid", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    full = grid.join(per_month, ["custid", "month_start"], "left").withColumn(
+        "num_orders", F.coalesce("num_orders", F.lit(0)).cast("long")
+    )
+    months = span.select("custid", (F.months_between("hi", "lo").cast("long") + 1).alias("count"))
+    carried = full.withColumn(
+        "_carried", F.when(F.col("num_orders") > 0, F.coalesce("month_freight", F.lit(0)).cast("decimal(38,4)"))
+    )
+    filled = S.neighbours(carried, ["custid"], ["month_start"], [S.prev_nonnull("_carried", "_prev")], max_rows_per_task, months)
+    return filled.select(
+        "custid",
+        "month_start",
+        "num_orders",
+        F.coalesce("month_freight", F.lit(0)).cast("decimal(38,4)").alias("month_freight"),
+        F.coalesce("_carried", "_prev").alias("filled_freight"),
+    )
+
+
+CUSTOMER_MONTHLY_FREIGHT_FILLED_SQL = _O + """,
+m AS (SELECT custid, CAST(date_trunc('month', orderdate) AS DATE) AS month_start, count(*) AS n,
+             CAST(sum(freight) AS DECIMAL(38,4)) AS f FROM o GROUP BY 1, 2),
+sp AS (SELECT custid, min(month_start) AS lo, max(month_start) AS hi FROM m GROUP BY 1),
+g AS (SELECT custid, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM sp)
+SELECT g.custid, g.month_start, coalesce(m.n, 0) AS num_orders, CAST(coalesce(m.f, 0) AS DECIMAL(38,4)) AS month_freight,
+       last(CASE WHEN m.n > 0 THEN CAST(coalesce(m.f, 0) AS DECIMAL(38,4)) END IGNORE NULLS)
+         OVER (PARTITION BY g.custid ORDER BY g.month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_freight
+FROM g LEFT JOIN m ON g.custid = m.custid AND g.month_start = m.month_start"""

@@ -42,6 +42,7 @@ CASES = [
     (QS.shipped_date_carry_forward, QS.SHIPPED_DATE_CARRY_FORWARD_SQL),
     (QS.first_last_shipped, QS.FIRST_LAST_SHIPPED_SQL),
     (QS.customer_running_freight, QS.CUSTOMER_RUNNING_FREIGHT_SQL),
+    (QS.customer_monthly_freight_filled, QS.CUSTOMER_MONTHLY_FREIGHT_FILLED_SQL),
 ]
 
 
@@ -60,6 +61,7 @@ SEQUENCE_CASES = [
     (QS.shipped_date_carry_forward, QS.SHIPPED_DATE_CARRY_FORWARD_SQL),
     (QS.first_last_shipped, QS.FIRST_LAST_SHIPPED_SQL),
     (QS.customer_running_freight, QS.CUSTOMER_RUNNING_FREIGHT_SQL),
+    (QS.customer_monthly_freight_filled, QS.CUSTOMER_MONTHLY_FREIGHT_FILLED_SQL),
 ]
 
 
