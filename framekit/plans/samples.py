@@ -97,30 +97,27 @@ SELECT sample_id, basin_id, sample_time, date_trunc('hour', sample_time) AS to_h
 def sample_prior_reading(spark: SparkSession, root: str, max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """As-of lookup of each sample's latest strictly earlier sample of the same basin.
 
-    Samples at one time never match each other, so the lookup runs over one
-    row per (basin, time): the last sample at that time (largest id).  The
-    previous such row is the match for every sample at the next time; it is
-    joined back on (basin, time), a key with many values.
+    Samples at one time never match each other, so only the last sample of
+    each time (largest id) can be matched: a lead over (time, id) marks it,
+    and the nearest earlier marked sample is carried forward to every later
+    sample.  Both passes share one partitioning of the basin's samples, and
+    busy basins are split into buckets by the neighbour operator; no join back
+    is needed.
     """
     s = samples(spark, root, "basin_id", "sample_time", "browning_test")
-    per_time = s.groupBy("basin_id", "sample_time").agg(
-        F.max(F.struct("sample_id", "browning_test"))["sample_id"].alias("_last_id"),
-        F.max_by("browning_test", "sample_id").alias("_last_browning"),
-    )
-    per_time = per_time.withColumn("_last", F.struct("_last_id", "sample_time", "_last_browning"))
     raw_counts = read_table(spark, root, "water_samples", ["basin_id"]).groupBy("basin_id").count()
-    prior = S.neighbours(
-        per_time, ["basin_id"], ["sample_time"], [S.lag("_last", 1, "_prior")], max_rows_per_task, raw_counts
-    )
-    prior = prior.select("basin_id", "sample_time", "_prior")
-    res = s.join(prior, ["basin_id", "sample_time"], "left")
+    order = ["sample_time", "sample_id"]
+    step = S.neighbours(s, ["basin_id"], order, [S.lead("sample_time", 1, "_next_time")], max_rows_per_task, raw_counts)
+    last_of_time = F.col("_next_time").isNull() | (F.col("_next_time") != F.col("sample_time"))
+    step = step.withColumn("_last", F.when(last_of_time, F.struct("sample_id", "sample_time", "browning_test")))
+    res = S.neighbours(step, ["basin_id"], order, [S.prev_nonnull("_last", "_prior")], max_rows_per_task, raw_counts)
     return res.select(
         "sample_id",
         "basin_id",
         "sample_time",
-        F.col("_prior._last_id").alias("prior_sample_id"),
+        F.col("_prior.sample_id").alias("prior_sample_id"),
         F.col("_prior.sample_time").alias("prior_sample_time"),
-        F.col("_prior._last_browning").alias("prior_browning"),
+        F.col("_prior.browning_test").alias("prior_browning"),
         (F.timestamp_diff("MICROSECOND", F.col("_prior.sample_time"), F.col("sample_time")) / 1e6).alias(
             "seconds_since_prior"
         ),
