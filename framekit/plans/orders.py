@@ -284,7 +284,9 @@ def sort_orders(spark: SparkSession, root: str) -> DataFrame:
     o = orders(spark, root, "shipcountry", "freight")
     order = [F.col("shipcountry").asc_nulls_first(), F.col("freight").desc_nulls_last(), F.col("orderid").asc()]
     ranked = with_positions(o, order)
-    return ranked.select("position", "orderid", "shipcountry", "freight").orderBy("position")
+    # Partitions are key ranges in order, so ordering rows within each partition
+    # returns the whole table in position order without a second shuffle.
+    return ranked.select("position", "orderid", "shipcountry", "freight").sortWithinPartitions("position")
 
 
 SORT_ORDERS_SQL = _O + """

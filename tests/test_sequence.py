@@ -79,3 +79,11 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, partitions):
         assert got == base_nb
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_sorted_orders_come_back_in_position_order(spark, data_dir):
+    from framekit.plans import orders
+
+    root = f"{data_dir.rstrip('/')}/sf0.01"
+    got = [r["position"] for r in orders.sort_orders(spark, root).collect()]
+    assert got == list(range(1, len(got) + 1))
