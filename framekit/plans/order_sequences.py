@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framekit.operators import aggregates as A
+from framekit.operators import gaps as G
 from framekit.operators import sequence as S
 from framekit.plans.common import orders
-from framekit.sources.tables import read_table, reliable_checkpoint
+from framekit.sources.tables import read_table
 
 _O = "WITH o AS (SELECT DISTINCT * FROM sales_orders) "
 
@@ -194,32 +195,24 @@ def customer_monthly_freight_filled(
     order count and freight total, and the last month with orders' total carried forward.
 
     The monthly aggregate (partial in every task) has one row per customer and
-    month, so even the largest customer becomes a few rows per month before the
-    grid and the carry are built.
+    month with orders; :func:`framekit.operators.gaps.fill_gaps` completes the
+    months from those rows alone, splitting very large customers like any hot key.
     """
     o = orders(spark, root, "custid", "orderdate", "freight").withColumn("month_start", F.trunc("orderdate", "month"))
-    # Materialised once: the span, the grid join and the carry all read it.
-    per_month = reliable_checkpoint(
-        o.groupBy("custid", "month_start").agg(
-            F.count(F.lit(1)).alias("num_orders"), F.sum("freight").cast("decimal(38,4)").alias("month_freight")
-        )
+    per_month = o.groupBy("custid", "month_start").agg(
+        F.count(F.lit(1)).alias("num_orders"),
+        F.coalesce(F.sum("freight"), F.lit(0)).cast("decimal(38,4)").alias("month_freight"),
     )
-    span = per_month.groupBy("custid").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    grid = span.select("custid", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    full = grid.join(per_month, ["custid", "month_start"], "left").withColumn(
-        "num_orders", F.coalesce("num_orders", F.lit(0)).cast("long")
+    full = G.fill_gaps(
+        per_month, ["custid"], "month_start", "month", ["month_freight"], {"num_orders": 0},
+        raw_customer_counts(spark, root), max_rows_per_task,
     )
-    months = span.select("custid", (F.months_between("hi", "lo").cast("long") + 1).alias("count"))
-    carried = full.withColumn(
-        "_carried", F.when(F.col("num_orders") > 0, F.coalesce("month_freight", F.lit(0)).cast("decimal(38,4)"))
-    )
-    filled = S.neighbours(carried, ["custid"], ["month_start"], [S.prev_nonnull("_carried", "_prev")], max_rows_per_task, months)
-    return filled.select(
+    return full.select(
         "custid",
         "month_start",
-        "num_orders",
+        F.col("num_orders").cast("long").alias("num_orders"),
         F.coalesce("month_freight", F.lit(0)).cast("decimal(38,4)").alias("month_freight"),
-        F.coalesce("_carried", "_prev").alias("filled_freight"),
+        F.col("month_freight_filled").alias("filled_freight"),
     )
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from framekit.functions import dates as D
 from framekit.operators import aggregates as A
+from framekit.operators import gaps as G
 from framekit.operators import sequence as S
 from framekit.plans.common import TEST_COLUMNS, samples
-from framekit.sources.tables import new_work_dir, read_table, reliable_checkpoint
+from framekit.sources.tables import new_work_dir, read_table
 
 _S = "WITH s AS (SELECT DISTINCT * FROM water_samples) "
 
@@ -138,37 +139,27 @@ def basin_hourly_gap_fill(spark: SparkSession, root: str, max_rows_per_task: int
     """Per basin, every hour from its first to its last sample with counts, mean Browning
     result and the last observed mean carried forward over empty hours.
 
-    The hour grid has one row per basin and hour of the data's span, so it
-    grows with the span, not with the number of readings.
+    Readings are aggregated per basin and observed hour (a partial aggregate),
+    then :func:`framekit.operators.gaps.fill_gaps` completes the hours.  The
+    output has one row per basin and hour of the data's span, so it grows
+    with the span, not with the number of readings.
     """
     s = samples(spark, root, "basin_id", "sample_time", "browning_test").withColumn(
         "hour_start", D.floor_ntz("sample_time", "hour")
     )
-    # One row per basin and observed hour, bounded by the time span: materialised
-    # once so the span, the grid join and the carry all read it, not the raw feed.
-    per_hour = reliable_checkpoint(
-        s.groupBy("basin_id", "hour_start").agg(
-            F.count(F.lit(1)).alias("sample_count"), F.avg("browning_test").alias("mean_browning")
-        )
+    per_hour = s.groupBy("basin_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("sample_count"), F.avg("browning_test").alias("mean_browning")
     )
-    span = per_hour.groupBy("basin_id").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = span.select("basin_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    full = grid.join(per_hour, ["basin_id", "hour_start"], "left").withColumn(
-        "sample_count", F.coalesce("sample_count", F.lit(0)).cast("long")
-    )
-    hours = span.select(
-        "basin_id",
-        (F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")) + 1).alias("count"),
-    )
-    filled = S.neighbours(
-        full, ["basin_id"], ["hour_start"], [S.prev_nonnull("mean_browning", "_prev")], max_rows_per_task, hours
+    raw_counts = read_table(spark, root, "water_samples", ["basin_id"]).groupBy("basin_id").count()
+    full = G.fill_gaps(
+        per_hour, ["basin_id"], "hour_start", "hour", ["mean_browning"], {"sample_count": 0}, raw_counts, max_rows_per_task
     )
-    return filled.select(
+    return full.select(
         "basin_id",
         "hour_start",
         "sample_count",
         "mean_browning",
-        F.coalesce("mean_browning", "_prev").alias("filled_browning"),
+        F.col("mean_browning_filled").alias("filled_browning"),
     )
 
 
