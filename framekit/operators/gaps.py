@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framekit.operators import sequence as S
+from framekit.sources.tables import reliable_checkpoint
 
 _STEPS = {
     "hour": (lambda c, k: F.timestamp_add("HOUR", F.lit(k), c), "INTERVAL 1 HOUR"),
@@ -48,8 +49,10 @@ def fill_gaps(
     specs = [S.lead(time_col, 1, "_next")] + [S.prev_nonnull(c, f"_prev_{c}") for c in carry]
     seq = S.neighbours(observed, keys, [time_col], specs, max_rows_per_task, key_counts)
     filled = {f"{c}_filled": F.coalesce(F.col(c), F.col(f"_prev_{c}")) for c in carry}
-    # The value carried into the gap after an observed step is that step's filled value.
-    seq = seq.withColumns(filled)
+    # The value carried into the gap after an observed step is that step's filled
+    # value.  The observed rows are materialised once (one row per key and
+    # observed step), so the raw input is read once for both branches below.
+    seq = reliable_checkpoint(seq.withColumns(filled))
     out_cols = [*observed.columns, *filled]
 
     present = seq.select(*out_cols)
