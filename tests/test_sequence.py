@@ -87,3 +87,34 @@ def test_sorted_orders_come_back_in_position_order(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.01"
     got = [r["position"] for r in orders.sort_orders(spark, root).collect()]
     assert got == list(range(1, len(got) + 1))
+
+
+@pytest.mark.parametrize("max_rows", [3, 10_000])
+def test_fill_gaps_matches_python(spark, max_rows):
+    import datetime as dt
+
+    from framekit.operators.gaps import fill_gaps
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    observed = {}
+    for k in [1, 2, 3, 7]:
+        hours = sorted(rnd.sample(range(0, 60), 1 if k == 3 else rnd.randint(4, 25)))
+        for h in hours:
+            # Some observed hours carry no value, so the carry must skip them.
+            observed[(k, h)] = (rnd.randint(1, 9), None if rnd.random() < 0.3 else float(rnd.randint(0, 50)))
+    rows = [(k, base + dt.timedelta(hours=h), n, v) for (k, h), (n, v) in observed.items()]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, n int, v double")
+    got = fill_gaps(df, ["k"], "t", "hour", ["v"], {"n": 0}, max_rows_per_task=max_rows)
+    got = sorted(tuple(r) for r in got.select("k", "t", "n", "v", "v_filled").collect())
+
+    want = []
+    for k in sorted({k for k, _ in observed}):
+        hs = sorted(h for kk, h in observed if kk == k)
+        last = None
+        for h in range(hs[0], hs[-1] + 1):
+            n, v = observed.get((k, h), (0, None))
+            if v is not None:
+                last = v
+            want.append((k, base + dt.timedelta(hours=h), n, v, v if v is not None else last))
+    assert got == sorted(want)
