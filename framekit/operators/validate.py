@@ -79,6 +79,10 @@ def resolve_key_conflicts(
 
     contested_keys = members.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
     cm = reliable_checkpoint(members.join(contested_keys, key, "left_semi"))
+    if cm.limit(1).count() == 0:
+        # No key is offered by two batches: only stored keys can reject a batch.
+        none = cm.select("batch_id", key).limit(0)
+        return none if rejected_stored is None else none.unionByName(rejected_stored)
     status = reliable_checkpoint(cm.select("batch_id").distinct().withColumn("_st", F.lit("U")))
 
     rounds = 0
