@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from framekit.sources.tables import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    Cuts the lineage, so a lost executor costs only the tasks it was running,
+    and lets several later passes read the narrow result instead of the texts.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
