@@ -161,7 +161,7 @@ def mixed(
         + _overlap(start, F.col("size"), circle, circle + rest)
     ).cast("long")
     first = F.when(start + F.col("size") > circle, F.lit(0)).otherwise(start)
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), first.alias("first")  , "shard_ends").select(
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), first.alias("first"), "shard_ends").select(
         "doc_id", "size", "source_size", "target", "taken",
         F.when(F.col("taken") > 0, F.size(F.filter("shard_ends", lambda end: end <= F.col("first")))).alias("first_shard"),
     )

@@ -2,7 +2,8 @@
 
 Texts are atomic groups ordered by their 64-bit hash.  The smallest capacity
 at which a greedy left-to-right fill needs no more than the wanted number of
-shards is found by binary search, and the order is cut there.  A shard is
+shards is found by binary search, and the order is cut there; a group above
+that capacity stands alone.  A shard is
 therefore a range of hashes: a document's shard follows from its own text and
 a short list of cuts, without a join, and equal texts always share a shard.
 
@@ -13,7 +14,7 @@ holds depends on the number of shards and not on the number of documents.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ from framekit.sources.tables import read_table
 FIRST_BITS = 14
 MORE_BITS = 6
 
+#: Spans above this part of a shard are refined before the search.
+HEAVY_PART = 256
+
 #: Documents that one task numbers at a time.
 ROWS_PER_CELL = 1_000_000
 
@@ -44,9 +48,10 @@ class Span(NamedTuple):
 def _reach(spans: list[Span], ends: list[int], capacity: int, shards: int, within: bool) -> tuple[bool, list[int]]:
     """Fill shards greedily; whether all fits, and the byte offsets of the cuts.
 
-    ``ends`` are running sums starting with 0.  A span of several groups is
-    taken whole (``within`` false: no exact fill gets less far) or cut at any
-    byte (``within`` true: none gets further).
+    A group above the capacity gets a shard of its own.  ``ends`` are running
+    sums starting with 0.  A span of several groups is taken whole (``within``
+    false: no exact fill gets less far) or cut at any byte (``within`` true:
+    none gets further).
     """
     at, cuts = 0, []
     for _ in range(shards):
@@ -54,7 +59,14 @@ def _reach(spans: list[Span], ends: list[int], capacity: int, shards: int, withi
         if target >= ends[-1]:
             return True, cuts
         i = bisect_right(ends, target) - 1
-        at = target if within and spans[i].groups > 1 else ends[i]
+        if spans[i].groups > 1 and within:
+            at = target
+        elif spans[i].groups == 1 and ends[i] == at:
+            at = ends[i + 1]
+        else:
+            at = ends[i]
+        if at == ends[-1]:
+            return True, cuts
         cuts.append(at)
     return False, cuts
 
@@ -70,6 +82,34 @@ def _smallest(spans: list[Span], ends: list[int], shards: int, within: bool, low
     return low
 
 
+def _even_cuts(spans: list[Span], ends: list[int], capacity: int, shards: int) -> list[int]:
+    """Byte offsets of cuts that keep to the capacity and leave the shards as even as it allows.
+
+    A greedy fill leaves what it saves to the last shard.  Each cut is therefore
+    put nearest to an equal share of the rest, between the greedy cut and the
+    first place from which the shards to the right can hold everything.
+    """
+    latest_fill = [ends[-1]]
+    for _ in range(shards - 1):
+        at = latest_fill[-1]
+        i = bisect_left(ends, at)
+        latest_fill.append(min(ends[bisect_left(ends, max(0, at - capacity))], ends[max(0, i - 1)]))
+    large = [(end, s.size) for end, s in zip(ends, spans) if s.size > capacity]
+    at, cuts = 0, []
+    for left in range(shards - 1, 0, -1):
+        ahead = [size for end, size in large if end >= at]
+        share = (ends[-1] - at - sum(ahead)) / max(1, left + 1 - len(ahead))
+        first, last = latest_fill[left], bisect_right(ends, at + capacity) - 1
+        if ends[last] == at < ends[-1]:
+            last += 1
+        near = min(bisect_left(ends, at + share), last)
+        if near and at + share - ends[near - 1] < ends[near] - at - share:
+            near -= 1
+        at = max(ends[near], first, at)
+        cuts.append(at)
+    return [cut for cut in cuts if cut < ends[-1]]
+
+
 def _sums(groups: DataFrame, bits: int) -> list[Span]:
     rows = (
         groups.groupBy(F.shiftright("text_hash", 64 - bits).alias("block"))
@@ -79,16 +119,30 @@ def _sums(groups: DataFrame, bits: int) -> list[Span]:
     return [Span(r["block"] << (64 - bits), bits, r["size"], r["groups"]) for r in rows]
 
 
+def _refined(groups: DataFrame, spans: list[Span], coarse: set[int]) -> list[Span]:
+    """``spans`` with those at the positions ``coarse`` replaced by sums over shorter ranges."""
+    finer = []
+    for bits in {spans[i].bits for i in coarse}:
+        blocks = [spans[i].start >> (64 - bits) for i in coarse if spans[i].bits == bits]
+        finer += _sums(groups.where(F.shiftright("text_hash", 64 - bits).isin(blocks)), min(64, bits + MORE_BITS))
+    return sorted([s for i, s in enumerate(spans) if i not in coarse] + finer)
+
+
 def minimax_cuts(groups: DataFrame, shards: int) -> tuple[int, list[int]]:
     """Smallest feasible shard capacity and the hashes at which shards 1, 2, ... start.
 
     ``groups`` has one row per atomic group: ``text_hash`` (its place in the
-    order) and ``size``.
+    order) and ``size``.  Groups above the capacity stand alone, so the largest
+    shard is as small as it can be and one huge group leaves the others balanced.
     """
     spans = sorted(_sums(groups, FIRST_BITS))
     while True:
         ends = [0, *accumulate(s.size for s in spans)]
-        low = _smallest(spans, ends, shards, True, -(-ends[-1] // shards))
+        heavy = {i for i, s in enumerate(spans) if s.groups > 1 and s.size * shards * HEAVY_PART > ends[-1]}
+        if heavy:
+            spans = _refined(groups, spans, heavy)
+            continue
+        low = _smallest(spans, ends, shards, True, 0)
         high = _smallest(spans, ends, shards, False, low)
         if low == high:
             break
@@ -96,21 +150,14 @@ def minimax_cuts(groups: DataFrame, shards: int) -> tuple[int, list[int]]:
         earliest = _reach(spans, ends, low, shards, False)[1]
         latest = _reach(spans, ends, high, shards, True)[1]
         latest += [ends[-1]] * (len(earliest) - len(latest))
-        unsure = {
+        spans = _refined(groups, spans, {
             i
             for a, b in zip(earliest, latest)
             for i in range(bisect_right(ends, a) - 1, min(bisect_right(ends, b), len(spans)))
             if spans[i].groups > 1
-        }
-        finer = []
-        for bits in {spans[i].bits for i in unsure}:
-            blocks = [spans[i].start >> (64 - bits) for i in unsure if spans[i].bits == bits]
-            finer += _sums(
-                groups.where(F.shiftright("text_hash", 64 - bits).isin(blocks)), min(64, bits + MORE_BITS)
-            )
-        spans = sorted([s for i, s in enumerate(spans) if i not in unsure] + finer)
+        })
     starts = {end: span.start for end, span in zip(ends, spans)}
-    return high, [starts[cut] for cut in _reach(spans, ends, high, shards, False)[1]]
+    return high, [starts[cut] for cut in _even_cuts(spans, ends, high, shards)]
 
 
 def _sized(df: DataFrame, text_col: str, overhead: int) -> list[Column]:
