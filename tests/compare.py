@@ -19,6 +19,7 @@ TABLES = [
     "stage_updates",
     "states",
     "basins",
+    "documents",
 ]
 
 
