@@ -11,8 +11,9 @@ text) yields a candidate superset that is verified exactly.  No pair is
 skipped and no cross join is planned.
 
 ``connected_components`` labels every vertex with the smallest vertex of its
-component by repeated min-label exchange along edges; each round cuts lineage
-with a reliable checkpoint.
+component.  It rewrites the edges until every component is a star around its
+smallest vertex, in rounds whose number grows with the logarithm of the
+longest chain; each round is written to the shared work folder.
 """
 
 from __future__ import annotations
@@ -21,9 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framekit.operators.fuzzy import edit_similarity
-from framekit.sources.tables import reliable_checkpoint
-
-MAX_ROUNDS = 200
+from framekit.sources.tables import stored
 
 
 def _bound(length: F.Column, min_similarity: int) -> F.Column:
@@ -78,24 +77,39 @@ def similar_pairs(keys: DataFrame, col: str, min_similarity: int) -> DataFrame:
     return cand.filter(edit_similarity("a", "b") >= min_similarity)
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them; ``a`` is the larger end."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    siblings = edges.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return siblings.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v") -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``vertex``; ``edges`` has columns ``a`` and ``b``.
-    Returns columns ``vertex`` and ``component``.
+    Returns columns ``vertex`` and ``component``.  However long a chain of
+    edges is, it becomes one component.
     """
-    both = reliable_checkpoint(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = reliable_checkpoint(vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(MAX_ROUNDS):
-        via = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
-        new = reliable_checkpoint(
-            labels.join(via.withColumnRenamed("a", "v"), "v", "left")
-            .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("_old"))
-        )
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("v", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not settle")
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
+    stars = stored(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"
+    )
+    unsettled = True
+    while unsettled:
+        stars = stored(_small_star(stored(_large_star(stars), "components")), "components")
+        # Settled once every vertex points to one other, which does not point on itself.
+        split = stars.groupBy("a").count().where("count > 1").select("a")
+        chained = stars.join(stars.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+        unsettled = split.unionByName(chained).limit(1).count()
+    labels = stars.select(F.col("a").alias("v"), F.col("b").alias("low"))
+    return (
+        vertices.select(F.col(vertex).alias("v")).distinct().join(labels, "v", "left")
+        .select(F.col("v").alias(vertex), F.coalesce("low", "v").alias("component"))
+    )

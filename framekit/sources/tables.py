@@ -76,3 +76,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared work folder for one run of a job."""
     return f"{work_root(spark)}/framekit/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    Cuts the lineage, so a lost executor costs only the tasks it was running,
+    and lets several later passes read a narrow result instead of its inputs.
+    The order of rows is not kept.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
