@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framekit.llm.storage import stored
-from framekit.sources.tables import read_table
+from framekit.sources.tables import read_table, stored
 
 #: The filter has 4,096 blocks of 32,768 bits: 16 MB, whatever the input size.
 BLOCK_INDEX_BITS = 12
