@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from framekit.llm.keys import row_key
 from framekit.sources.tables import read_table, stored
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -94,7 +95,7 @@ def mixed(
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
-    Returns ``doc_id, size, source_size, target, taken, first_shard``, one row
+    Returns ``doc_id, size, source_size, target, taken, first_shard, row_key``, one row
     per input row.  Sources weigh ``weights`` in turn, in code point order with
     NULL last, and share as many words as the table has.  ``taken`` is at most
     ``max_repeats`` times ``size``; ``first_shard`` is the output shard in which
@@ -106,6 +107,7 @@ def mixed(
         df.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
+            row_key(id_col, text_col).alias("row_key"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "mix-rows",
@@ -148,7 +150,7 @@ def mixed(
     placed = (
         dealt.withColumn("end", F.sum("size").over(inside))
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("at")))
-        .select("doc_id", F.col("source").alias("from"), "size", (F.col("start") + F.col("end") - F.col("size")).alias("place"))
+        .select("doc_id", F.col("source").alias("from"), "row_key", "size", (F.col("start") + F.col("end") - F.col("size")).alias("place"))
         .join(F.broadcast(planned), F.col("from").eqNullSafe(F.col("source")))
     )
     circle = F.greatest("source_size", F.lit(1))
@@ -160,12 +162,25 @@ def mixed(
         + _overlap(start, F.col("size"), circle, circle + rest)
     ).cast("long")
     first = F.when(start + F.col("size") > circle, F.lit(0)).otherwise(start)
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), first.alias("first"), "shard_ends").select(
+    return placed.select("doc_id", "row_key", "size", "source_size", "target", taken.alias("taken"), first.alias("first"), "shard_ends").select(
         "doc_id", "size", "source_size", "target", "taken",
         F.when(F.col("taken") > 0, F.size(F.filter("shard_ends", lambda end: end <= F.col("first")))).alias("first_shard"),
+        "row_key",
     )
 
 
+def mixture(df: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``df`` as the mix takes them: left out, once or repeated.
+
+    A document at the edge of a quota is taken when at least half of it is.
+    """
+    taken = mixed(df, weights, id_col, text_col, source_col).groupBy("row_key").agg(
+        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("copies")
+    )
+    rows = df.withColumn("row_key", row_key(id_col, text_col)).join(taken.where("copies > 0"), "row_key")
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*df.columns)
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """All documents mixed with source weights 1, 2, 3 in turn, none repeated more than three times."""
-    return mixed(read_table(spark, root, "documents", ["doc_id", "text", "source"]), weights=(1, 2, 3))
+    return mixed(read_table(spark, root, "documents", ["doc_id", "text", "source"]), weights=(1, 2, 3)).drop("row_key")
