@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from math import log10
+from math import log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +38,8 @@ END = b"\xff"
 #: Token that stands for the end in the word model; no word is empty.
 END_TOKEN = ""
 
-#: Bytes between two refinements of the weights, and texts that are read in step.
-STRETCH = 512
+#: Bytes before the first refinement of the weights, each later one comes after twice as many; texts read in step.
+STRETCH = 256
 TEXTS_AT_ONCE = 64
 
 #: Distinct words a task counts before it passes them on.
@@ -198,15 +198,16 @@ def text_bits(texts: list[bytes], model: Model) -> np.ndarray:
     texts = [texts[i] for i in order]
     sizes = np.array([len(t) - len(LEAD) for t in texts])
     weights = np.full((len(texts) * GATES, CONTEXTS), 0.4, np.float32)
-    for start in range(0, sizes[0] if len(sizes) else 0, STRETCH):
-        live = int(np.searchsorted(-sizes, -start))
-        data, lane, rows, gate = with_contexts([text[start : start + len(LEAD) + STRETCH] for text in texts[:live]])
+    start, stretch = 0, STRETCH
+    while live := int(np.searchsorted(-sizes, -start)):
+        data, lane, rows, gate = with_contexts([text[start : start + len(LEAD) + stretch] for text in texts[:live]])
+        start, stretch = start + stretch, 2 * stretch
         # Bytes by falling code length: those that still have a bit at any depth are the first ones.
-        by_length = np.argsort(len(code.nodes) - code.lengths[data], kind="stable")
+        by_length = np.argsort((255 - code.lengths).astype(np.uint8)[data], kind="stable")
         data, lane, gate = data[by_length], lane[by_length], gate[by_length]
         own = lane * GATES + gate
         rows = [(rows[k][by_length] + (k << ROW_BITS)).astype(np.int32) << 8 for k in range(CONTEXTS)]
-        mix = [weights[own, k] for k in range(CONTEXTS)]
+        mix = [weights[own, k] * np.float32(-STEP) for k in range(CONTEXTS)]
         cost, up, down = np.zeros(len(data), np.float32), np.zeros((CONTEXTS, len(data)), np.float32), np.zeros((CONTEXTS, len(data)), np.float32)
         ends = np.searchsorted(-code.lengths[data], -np.arange(len(code.nodes)))
         for depth, end in enumerate(ends):
@@ -214,14 +215,23 @@ def text_bits(texts: list[bytes], model: Model) -> np.ndarray:
                 break
             node, sign = code.nodes[depth].take(data[:end]), code.signs[depth].take(data[:end])
             inputs = [model.logits.take(rows[k][:end] + node).astype(np.float32) for k in range(CONTEXTS)]
-            mixed = sum(x * w[:end] for x, w in zip(inputs, mix)) * sign
-            missed = 1 / (1 + np.exp(np.clip(mixed * np.float32(STEP), -15, 15)))
-            cost[:end] -= np.log2(1 - missed)
-            slope, bend = missed * sign, missed * (1 - missed)
+            against = inputs[0] * mix[0][:end]
+            for x, w in zip(inputs[1:], mix[1:]):
+                against += x * w[:end]
+            against *= sign
+            np.exp(np.minimum(against, 40, out=against), out=against)
+            whole = against + 1
+            cost[:end] += np.log(whole)
+            missed = np.divide(against, whole, out=against)
+            slope = missed * sign
+            bend = np.subtract(1, missed, out=whole)
+            bend *= missed
             for k, x in enumerate(inputs):
                 up[k, :end] += slope * x
-                down[k, :end] += bend * x * x
-        total[:live] += np.bincount(lane, cost, live)
+                x *= x
+                x *= bend
+                down[k, :end] += x
+        total[:live] += np.bincount(lane, cost, live) / log(2)
         # One damped Newton step per weight on what the stretch has shown.
         for k in range(CONTEXTS):
             moved = STEP * np.bincount(own, up[k], live * GATES)
