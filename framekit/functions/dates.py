@@ -124,3 +124,9 @@ def add_units(ts: Column | str, unit: str, n: int) -> Column:
 def compact_date(d: Column | str) -> Column:
     """Date as eight digits ``yyyyMMdd``."""
     return F.date_format(_col(d), "yyyyMMdd")
+
+
+def utc_clock(instant: Column) -> Column:
+    """Date and time that a clock in UTC shows at an instant, also where the local hour repeats."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -171,7 +171,7 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "(?isu)\\A" + "".join(out) + "\\z"
+    return "(?s)\\A" + "".join(out) + "\\z"
 
 
 def _class_char(ch: str) -> str:
@@ -180,13 +180,16 @@ def _class_char(ch: str) -> str:
 
 def like_match(c: Column | str, pattern: str) -> Column:
     """Case-insensitive whole-string wildcard match with bracket classes."""
-    return F.regexp_like(_col(c), F.lit(like_to_regex(pattern)))
+    return F.regexp_like(F.lower(_col(c)), F.lit(like_to_regex(pattern.lower())))
 
 
 def regex_match(c: Column | str, pattern: str, flags: str = "") -> Column:
     """Regular-expression match; flag ``i`` folds case for all letters."""
-    prefix = "(?iu)" if "i" in flags else ""
-    return F.regexp_like(_col(c), F.lit(prefix + pattern))
+    if "i" in flags:
+        # Lower case on both sides; Java's own folding takes the dotless i for an i.
+        lowered = re.sub(r"\\(?:[pP]\{[^}]*\}|.)|[^\\]+", lambda m: m[0] if m[0][0] == "\\" else m[0].lower(), pattern)
+        return F.regexp_like(F.lower(_col(c)), F.lit(lowered))
+    return F.regexp_like(_col(c), F.lit(pattern))
 
 
 def format_message(template: str, *cols: Column | str) -> Column:

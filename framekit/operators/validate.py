@@ -61,7 +61,7 @@ def explode_violations(df: DataFrame, checks: list[Column] | None = None) -> Dat
 
 
 def resolve_key_conflicts(
-    members: DataFrame, stored_keys: DataFrame | None = None, key: str = "test_id", max_rounds: int = 10_000
+    members: DataFrame, stored_keys: DataFrame | None = None, key: str = "test_id"
 ) -> DataFrame:
     """Decide which batches may store their keys.
 
@@ -85,11 +85,7 @@ def resolve_key_conflicts(
         return none if rejected_stored is None else none.unionByName(rejected_stored)
     status = reliable_checkpoint(cm.select("batch_id").distinct().withColumn("_st", F.lit("U")))
 
-    rounds = 0
     while status.filter(F.col("_st") == "U").limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("batch acceptance did not settle")
         st = cm.join(status, "batch_id")
         per_key = st.groupBy(key).agg(
             F.min(F.when(F.col("_st") == "A", F.col("batch_id"))).alias("_acc"),

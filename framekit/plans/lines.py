@@ -41,7 +41,8 @@ def order_line_windows(spark: SparkSession, root: str) -> DataFrame:
         *LINE_COLUMNS,
         "line_total",
         F.sum(t).over(running).cast("decimal(38,4)").alias("running_total"),
-        F.avg(t).over(last3).cast("double").alias("moving_avg3"),
+        # The exact sum divided as a double: a mean of decimals is cut to eight places.
+        F.try_divide(F.sum(t).over(last3).cast("double"), F.count(t).over(last3)).alias("moving_avg3"),
         F.min(t).over(last3).cast("decimal(38,4)").alias("min3"),
         F.max(t).over(last3).cast("decimal(38,4)").alias("max3"),
         F.stddev_samp(t.cast("double")).over(last3).alias("stdev3"),

@@ -91,35 +91,15 @@ SELECT custid, min(orderdate) AS first_order, max(orderdate) AS last_order, coun
 FROM o GROUP BY custid"""
 
 
-def approx_distinct_customers_per_month(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_customers_per_month(spark: SparkSession, root: str, sketch_bits: int = 17) -> DataFrame:
     """Estimated distinct ordering customers per month.
 
-    Each month gets a HyperLogLog++ sketch (merged across tasks).  A sketch
-    can miss a few values through register collisions, which matters only
-    when the count itself is small; months whose estimate is below
-    ``exact_below`` are therefore counted exactly over just their own rows
-    (the list of such months is at most one row per month, broadcast).
+    Each month gets one HyperLogLog sketch of 2 ** ``sketch_bits`` registers,
+    merged across tasks; its standard error is about 0.3 percent.
     """
     o = orders(spark, root, "orderdate", "custid").withColumn("month_start", D.month_start("orderdate"))
-    est = reliable_checkpoint(
-        o.groupBy("month_start").agg(
-            F.approx_count_distinct("custid", rsd).alias("_approx"), F.count(F.lit(1)).alias("num_orders")
-        )
-    )
-    small = est.filter(F.col("_approx") < exact_below).select("month_start")
-    # Resent copies do not change a distinct count, so the exact pass reads raw rows.
-    raw = read_table(spark, root, "sales_orders", ["orderdate", "custid"]).withColumn(
-        "month_start", D.month_start("orderdate")
-    )
-    exact = (
-        raw.join(F.broadcast(small), "month_start", "left_semi")
-        .groupBy("month_start")
-        .agg(F.count_distinct("custid").alias("_exact"))
-    )
-    return est.join(exact, "month_start", "left").select(
-        "month_start", F.coalesce("_exact", "_approx").alias("approx_customers"), "num_orders"
+    return o.groupBy("month_start").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("custid", sketch_bits)).alias("approx_customers"), F.count(F.lit(1)).alias("num_orders")
     )
 
 
@@ -369,12 +349,12 @@ def current_date_stamp(spark: SparkSession, root: str) -> DataFrame:
     The three values are read once per query, so every row carries the same ones.
     """
     o = orders(spark, root)
-    local = F.localtimestamp()
+    now = F.current_timestamp()
     return o.select(
         "orderid",
         F.current_date().alias("stamped_on"),
-        local.alias("stamped_local"),
-        F.convert_timezone(None, F.lit("UTC"), local).alias("stamped_utc"),
+        now.cast("timestamp_ntz").alias("stamped_local"),
+        D.utc_clock(now).alias("stamped_utc"),
     )
 
 

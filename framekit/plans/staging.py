@@ -20,7 +20,8 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framekit.operators import validate as V
@@ -74,13 +75,15 @@ def keyed_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             "some_string": V.fit_width("some_string", KEYED_WIDTH),
         }
     )
-    dup_count = F.count(F.lit(1)).over(Window.partitionBy("batch_id", "test_id"))
+    # Lines without a key are groups of their own, so they do not meet in one task.
+    no_key = F.when(F.col("test_id").isNull(), F.col("line_no"))
+    dup_count = F.count(F.lit(1)).over(Window.partitionBy("batch_id", "test_id", no_key))
     rows = rows.withColumn("_dups", F.when(F.col("test_id").isNotNull(), dup_count))
     checks = [
-        V.violation("test_id", F.col("test_id"), "not_null", F.col("test_id").isNull()),
-        V.violation("some_string", F.col("some_string"), "not_null", F.col("some_string").isNull()),
-        V.violation("some_string", F.col("some_string"), f"max_length_{KEYED_WIDTH}", V.too_wide("some_string", KEYED_WIDTH)),
-        V.violation("test_id", F.col("test_id"), "unique_in_batch", F.col("_dups") > 1),
+        V.violation("test_id", F.col("test_id"), "missing_key", F.col("test_id").isNull()),
+        V.violation("some_string", F.col("some_string"), "missing_text", F.col("some_string").isNull()),
+        V.violation("some_string", F.col("some_string"), "text_too_long", V.too_wide("some_string", KEYED_WIDTH)),
+        V.violation("test_id", F.col("test_id"), "repeated_key", F.col("_dups") > 1),
     ]
     # Checked once and materialised: violations, acceptance and the written
     # table all read these rows, and the batch is never re-read from the feed.
@@ -89,17 +92,17 @@ def keyed_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def accept_keyed(rows: DataFrame, violations: DataFrame, stored_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows of accepted batches, and all violations including key conflicts."""
+    """Rows of accepted batches, and all violations including every line whose key was stored before."""
     bad = violations.select("batch_id").distinct()
     valid = rows.join(bad, "batch_id", "left_anti")
     conflicts = V.resolve_key_conflicts(valid.select("test_id", "batch_id"), stored_keys)
     accepted = valid.join(conflicts.select("batch_id"), "batch_id", "left_anti")
-    conflict_rows = conflicts.select(
-        "batch_id",
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit("test_id").alias("column"),
-        F.col("test_id").cast("string").alias("value"),
-        F.lit("key_already_stored").alias("rule"),
+    owners = accepted.select("test_id", F.col("batch_id").alias("owner"))
+    late = rows.join(owners, "test_id").where(F.col("owner") < F.col("batch_id")).drop("owner")
+    if stored_keys is not None:
+        late = late.unionByName(rows.join(stored_keys.distinct(), "test_id", "left_semi"))
+    conflict_rows = late.select(
+        "batch_id", "line_no", F.lit("test_id").alias("column"), F.col("test_id").cast("string").alias("value"), F.lit("stored_key").alias("rule")
     )
     table = accepted.select(
         F.col("test_id").cast("bigint"), F.col("some_id").cast("int"), F.col("some_string"), F.col("batch_id").cast("bigint")
@@ -111,7 +114,8 @@ def keyed_stage_load(spark: SparkSession, root: str, table_dir: str | None = Non
     """Load offered batches into the keyed staging table, rejecting whole batches that break a rule.
 
     Writes the table (declared schema), its violations and a copy sorted by
-    ``some_id``; returns the table.
+    ``some_id``, then key, so that rows with the default value share many files;
+    returns the table.
     """
     base = table_dir or new_work_dir(spark, name)
     drop_if_exists(spark, name, "table")
@@ -121,10 +125,19 @@ def keyed_stage_load(spark: SparkSession, root: str, table_dir: str | None = Non
     table.write.parquet(path)
     all_violations.write.parquet(f"{base}/violations")
     staged = publish(spark, name, path)
-    write_sorted_copy(staged, ["some_id"], ["some_id", "test_id", "some_string"], f"{base}/by_some_id")
+    write_sorted_copy(staged, ["some_id", "test_id"], ["some_id", "test_id", "some_string"], f"{base}/by_some_id")
     return staged
 
 
+def keyed_stage_violations(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Every line and rule it breaks in the keyed staging load, so that rejected batches can be explained."""
+    base = table_dir or new_work_dir(spark, "keyed_stage")
+    keyed_stage_load(spark, root, base)
+    return spark.read.parquet(f"{base}/violations").withColumnRenamed("column", "column_name").select(
+        "batch_id", "line_no", "column_name", "value", "rule"
+    )
+
+
 def keyed_stage_update(spark: SparkSession, root: str, table_dir: str | None = None, name: str = "keyed_stage") -> DataFrame:
     """Apply requested text changes in ``update_id`` order under the width checks.
 
@@ -142,7 +155,7 @@ def keyed_stage_update(spark: SparkSession, root: str, table_dir: str | None = N
         "test_id",
         F.lit("some_string").alias("column"),
         F.col("new_string").alias("value"),
-        F.when(F.col("new_string").isNull(), F.lit("not_null")).otherwise(F.lit(f"max_length_{KEYED_WIDTH}")).alias("rule"),
+        F.when(F.col("new_string").isNull(), F.lit("missing_text")).otherwise(F.lit("text_too_long")).alias("rule"),
     )
     last = (
         updates.filter(~bad)
@@ -167,8 +180,8 @@ def keyed_stage_update(spark: SparkSession, root: str, table_dir: str | None = N
 def narrow_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.withColumn("some_string", V.fit_width("some_string", NARROW_WIDTH))
     checks = [
-        V.violation("some_string", F.col("some_string"), "not_null", F.col("some_string").isNull()),
-        V.violation("some_string", F.col("some_string"), f"max_length_{NARROW_WIDTH}", V.too_wide("some_string", NARROW_WIDTH)),
+        V.violation("some_string", F.col("some_string"), "missing_text", F.col("some_string").isNull()),
+        V.violation("some_string", F.col("some_string"), "text_too_long", V.too_wide("some_string", NARROW_WIDTH)),
     ]
     rows = reliable_checkpoint(V.with_checks(rows, checks))
     return rows.drop("_violations"), V.explode_violations(rows)
@@ -180,10 +193,18 @@ def narrow_stage_load(
     """Load offered batches into the narrow staging table, numbering accepted rows from 1 by 1.
 
     Ids follow (batch_id, line_no) and continue from the stored maximum when
-    ``stored`` (the current table) is given; rejected batches use no ids.
+    ``stored`` (the current table) is given; rejected batches use no ids, and
+    batches that are stored already change nothing.
     """
-    base = table_dir or new_work_dir(spark, name)
-    rows, violations = narrow_candidates(offered_batches(spark, root, "narrow"))
+    return load_narrow(offered_batches(spark, root, "narrow"), table_dir or new_work_dir(spark, name), name, stored)
+
+
+def load_narrow(offered: DataFrame, base: str, name: str, stored: DataFrame | None = None) -> DataFrame:
+    """Store the accepted ``offered`` rows below ``base``; returns and names the table with all rows."""
+    spark = offered.sparkSession
+    if stored is not None:
+        offered = offered.join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
+    rows, violations = narrow_candidates(offered)
     accepted = rows.join(violations.select("batch_id").distinct(), "batch_id", "left_anti")
     numbered = with_positions(accepted.select("batch_id", "line_no", "some_string"), [F.col("batch_id"), F.col("line_no")], "_pos")
     start = 0
@@ -199,7 +220,25 @@ def narrow_stage_load(
     table.write.parquet(path)
     violations.withColumn("width", F.lit(NARROW_WIDTH)).write.parquet(f"{base}/violations")
     out = publish(spark, name, path)
-    return out if stored is None else stored.unionByName(out)
+    if stored is not None:
+        out = stored.unionByName(out)
+        out.createOrReplaceTempView(name)
+    return out
+
+
+def narrow_stage_second_load(spark: SparkSession, root: str, before: str = "2024-01-01", name: str = "narrow_stage") -> DataFrame:
+    """Load the batches that arrived before a day, then offer the whole feed again.
+
+    Shows that ids continue and that nothing is stored twice: ``load_no`` tells
+    which of the two loads stored a row.
+    """
+    arrived = read_table(spark, root, "stage_batches", ["batch_id", "loaded_at"]).groupBy("batch_id").agg(F.min("loaded_at").alias("first"))
+    early = arrived.where(F.col("first") < F.lit(before).cast("timestamp_ntz")).select("batch_id")
+    offered = offered_batches(spark, root, "narrow")
+    first = load_narrow(offered.join(early, "batch_id", "left_semi"), new_work_dir(spark, name), name)
+    last_id = first.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    both = load_narrow(offered, new_work_dir(spark, name), name, first)
+    return both.withColumn("load_no", F.when(F.col("id") <= last_id, 1).otherwise(2))
 
 
 # ------------------------------------------------------ restartable keyed load
@@ -215,21 +254,19 @@ def stage_load_restart(
     """Run the keyed load incrementally in ascending batch-id chunks, resumable after a stop.
 
     Layout below ``table_dir``: ``data/<attempt>`` holds each chunk's rows and
-    ``applied/<chunk>`` a commit record naming the data folder and the last
-    batch applied.  A chunk counts only once its record exists, so a chunk
-    written partly before a stop leaves no rows; a restart resumes after the
-    last recorded batch.  ``stop_after`` ends the run after that many chunks
+    ``applied/<chunk>`` a commit record naming the data folder and the list of
+    batches decided.  A chunk counts only once its record exists, so a chunk
+    written partly before a stop leaves no rows; a restart takes up every batch
+    that no record lists, also one that arrives late with a lower id.  ``stop_after`` ends the run after that many chunks
     (to stop early on purpose).
     """
     base = table_dir or new_work_dir(spark, "keyed_stage_incremental")
     done = applied_chunks(spark, base)
-    last_batch = max((c["last_batch"] for c in done), default=None)
     n_done = len(done)
-
-    rows, violations = keyed_candidates(offered_batches(spark, root, "keyed"))
-    if last_batch is not None:
-        rows = rows.filter(F.col("batch_id") > last_batch)
-        violations = violations.filter(F.col("batch_id") > last_batch)
+    offered = offered_batches(spark, root, "keyed")
+    if done:
+        offered = offered.join(spark.read.parquet(*[c["batches"] for c in done]), "batch_id", "left_anti")
+    rows, violations = keyed_candidates(offered)
     ids = rows.select("batch_id").distinct()
     cuts = sorted(set(ids.approxQuantile("batch_id", [i / chunks for i in range(1, chunks)], 0.001))) if chunks > 1 else []
     bounds = [*cuts, None]
@@ -244,16 +281,17 @@ def stage_load_restart(
         if hi is not None:
             sel = sel & (F.col("batch_id") <= hi)
         chunk_rows = rows.filter(sel)
-        chunk_last = chunk_rows.agg(F.max("batch_id")).first()[0]
         lo = hi
-        if chunk_last is None:
+        if not chunk_rows.limit(1).count():
             continue
         stored = stored_table(spark, base)
         stored_keys = stored.select("test_id") if stored is not None else None
         table, _ = accept_keyed(chunk_rows, violations.filter(sel), stored_keys)
         data_path = f"{base}/data/{uuid.uuid4().hex}"
         table.write.parquet(data_path)
-        record = {"chunk": n_done, "last_batch": int(chunk_last), "data": data_path}
+        batches_path = f"{base}/batches/{uuid.uuid4().hex}"
+        chunk_rows.select("batch_id").distinct().write.parquet(batches_path)
+        record = {"chunk": n_done, "batches": batches_path, "data": data_path}
         spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(
             f"{base}/applied/{n_done:08d}"
         )
@@ -267,7 +305,9 @@ def applied_chunks(spark: SparkSession, base: str) -> list[dict]:
     """Commit records of the chunks applied so far (a handful of small rows)."""
     try:
         recs = spark.read.option("recursiveFileLookup", "true").text(f"{base}/applied").collect()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((json.loads(r["value"]) for r in recs), key=lambda r: r["chunk"])
 
@@ -311,8 +351,8 @@ def order_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 ORDER_DEDUP_SQL = "SELECT DISTINCT * FROM sales_orders"
 
 
-def order_violations(o: DataFrame) -> DataFrame:
-    """One row per order and broken rule: missing freight, city or country, shipped before ordered."""
+def broken_rules() -> Column:
+    """Rules that an order breaks: missing freight, city or country, shipped before ordered."""
     checks = F.array(
         F.when(F.col("freight").isNull(), F.struct(F.lit("missing_freight").alias("rule"), F.lit(None).cast("string").alias("value"))),
         F.when(F.col("shipcity").isNull(), F.struct(F.lit("missing_city").alias("rule"), F.lit(None).cast("string").alias("value"))),
@@ -322,22 +362,22 @@ def order_violations(o: DataFrame) -> DataFrame:
             F.struct(F.lit("shipped_before_ordered").alias("rule"), F.date_format("shippeddate", "yyyy-MM-dd").alias("value")),
         ),
     )
-    v = o.select("orderid", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("_v"))
-    return v.select("orderid", "_v.rule", "_v.value")
+    return F.filter(checks, lambda x: x.isNotNull())
 
 
 def orders_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate orders; write clean orders and quarantined orders with their rules; return violations."""
+    """Validate orders; write clean orders and quarantined orders with their rules; return violations.
+
+    The feed is read and deduplicated once, with the broken rules attached.
+    """
     base = out_dir or new_work_dir(spark, "orders_quarantine")
-    o = orders(spark, root, "freight", "shipcity", "shipcountry", "shippeddate", "orderdate")
-    full = orders(spark, root)
-    violations = order_violations(o)
-    violations.write.parquet(f"{base}/violations")
-    v = spark.read.parquet(f"{base}/violations")
-    full.join(v.select("orderid").distinct(), "orderid", "left_anti").write.parquet(f"{base}/clean")
-    rules = v.groupBy("orderid").agg(F.array_sort(F.collect_list("rule")).alias("rules"))
-    full.join(rules, "orderid").write.parquet(f"{base}/quarantined")
-    return v
+    orders(spark, root).withColumn("broken", broken_rules()).write.parquet(f"{base}/checked")
+    checked = spark.read.parquet(f"{base}/checked")
+    checked.where(F.size("broken") == 0).drop("broken").write.parquet(f"{base}/clean")
+    bad = checked.where(F.size("broken") > 0)
+    bad.withColumn("rules", F.array_sort("broken.rule")).drop("broken").write.parquet(f"{base}/quarantined")
+    bad.select("orderid", F.inline("broken")).write.parquet(f"{base}/violations")
+    return spark.read.parquet(f"{base}/violations")
 
 
 ORDERS_QUARANTINE_SQL = """

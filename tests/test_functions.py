@@ -208,3 +208,26 @@ def test_fuzzy_scores(spark):
     df = spark.createDataFrame([("ab", "ba"), ("", ""), ("Midwest", "Mid west")], "a string, b string")
     got = [tuple(r) for r in df.select(Z.edit_distance("a", "b"), Z.edit_similarity("a", "b"), Z.jaro_winkler("a", "b")).collect()]
     assert got[0][:2] == (2, 0) and got[1][:2] == (0, 100) and got[2][:2] == (1, 88)
+
+
+def test_utc_clock_in_the_repeated_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.sql("SELECT timestamp'2024-11-03 05:30:00Z' AS t UNION ALL SELECT timestamp'2024-11-03 06:30:00.123456Z'")
+        found = sorted(str(r[0]) for r in instants.select(D.utc_clock(F.col("t"))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2024-11-03 05:30:00", "2024-11-03 06:30:00.123456"]
+
+
+def test_dotless_i_is_no_vowel(spark):
+    df = spark.createDataFrame([("\u0131xb",), ("Izmir",), ("\u00c9vry",)], "s string")
+    assert [tuple(r) for r in df.select(T.like_match("s", "[aeiou]%"), T.regex_match("s", "^[AEIOU]", "i")).collect()] == [
+        (False, False), (True, True), (False, False),
+    ]
+
+
+def test_base64_with_a_line_break_is_invalid(spark):
+    df = spark.createDataFrame([("QUJD",), ("QUJD\n",)], "s string")
+    assert [r[0] for r in df.select(F.regexp_like("s", F.lit(C.BASE64_TEXT))).collect()] == [True, False]

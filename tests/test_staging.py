@@ -96,8 +96,39 @@ def test_narrow_load_continues_ids(spark, data_dir):
     first = SG.narrow_stage_load(spark, root, tempfile.mkdtemp())
     n = first.count()
     both = SG.narrow_stage_load(spark, root, tempfile.mkdtemp(), stored=first)
-    ids = sorted(r["id"] for r in both.collect())
-    assert ids == list(range(1, 2 * n + 1))
+    # The same feed again stores nothing twice.
+    assert sorted(both.collect()) == sorted(first.collect()) and n > 0
+    assert spark.table("narrow_stage").count() == n
+
+
+def test_second_load_continues_ids(spark, data_dir):
+    root = f"{data_dir.rstrip('/')}/sf0.01"
+    rows = SG.narrow_stage_second_load(spark, root).collect()
+    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+    assert {r.load_no for r in rows} == {1, 2}
+    whole = SG.narrow_stage_load(spark, root).drop("id").collect()
+    assert sorted((r.some_string, r.batch_id, r.line_no) for r in rows) == sorted(map(tuple, whole))
+
+
+def test_violations_explain_every_rejected_batch(spark, data_dir):
+    root = f"{data_dir.rstrip('/')}/sf0.1"
+    base = tempfile.mkdtemp()
+    found = SG.keyed_stage_violations(spark, root, base).collect()
+    keys = [(r.batch_id, r.line_no, r.rule) for r in found]
+    assert len(set(keys)) == len(keys) and all(r.line_no is not None for r in found)
+    offered = {r[0] for r in SG.offered_batches(spark, root, "keyed").select("batch_id").distinct().collect()}
+    kept = {r[0] for r in spark.read.parquet(f"{base}/v1").select("batch_id").distinct().collect()}
+    assert offered - kept == {r.batch_id for r in found} and "stored_key" in {r.rule for r in found}
+
+
+def test_late_batch_with_a_lower_id_is_applied(spark, data_dir):
+    root, early = f"{data_dir.rstrip('/')}/sf0.01", tempfile.mkdtemp()
+    feed = spark.read.parquet(f"{root}/stage_batches.parquet")
+    held_back = SG.keyed_stage_load(spark, root).agg({"batch_id": "min"}).first()[0]
+    feed.where(feed.batch_id != held_back).write.parquet(f"{early}/stage_batches.parquet")
+    base = tempfile.mkdtemp()
+    SG.stage_load_restart(spark, early, base)
+    assert SG.stage_load_restart(spark, root, base).count() == SG.keyed_stage_load(spark, root).count()
 
 
 def test_restart_after_stop_equals_full_load(spark, root):
