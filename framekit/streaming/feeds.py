@@ -34,8 +34,11 @@ def wall_clock_instant(ts) -> F.Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c))
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet feed as a stream, with the schema taken from the files present."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A Parquet feed as a stream, with the schema taken from the files present.
+
+    A backlog is read in micro-batches of at most ``max_files_per_trigger`` files.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
