@@ -51,13 +51,16 @@ def chosen_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     levels = [level]
     # A path has at most as many messages as the table; only cycles reach further.
     while level.where("up IS NOT NULL").limit(1).count() and 2 ** (len(levels) - 1) <= levels[0].count():
+        going = level.where("up IS NOT NULL")
         above = level.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("total").alias("more"), F.col("up").alias("next"))
-        level = stored(
-            level.join(above, level.tree.eqNullSafe(above.t) & (level.up == above.n), "left")
+        moved = stored(
+            going.join(above, going.tree.eqNullSafe(above.t) & (going.up == above.n), "left")
             .select("tree", "node", (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), F.col("next").alias("up")),
             "reply-links",
         )
-        levels.append(level)
+        # Messages whose reach has met the root are done and not joined again.
+        level = level.where("up IS NULL").unionByName(moved)
+        levels.append(moved)
     parents = levels[0].select(F.col("tree").alias("t"), F.col("up").alias("n")).where("n IS NOT NULL").distinct()
     ends = level.where("up IS NULL")
     leaves = ends.join(parents, ends.tree.eqNullSafe(parents.t) & (ends.node == parents.n), "left_anti")
