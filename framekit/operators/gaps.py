@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framekit.operators import sequence as S
-from framekit.sources.tables import reliable_checkpoint
+from framekit.sources.tables import stored
 
 _STEPS = {
     "hour": (lambda c, k: F.timestamp_add("HOUR", F.lit(k), c), "INTERVAL 1 HOUR"),
@@ -31,7 +31,6 @@ def fill_gaps(
     unit: str,
     carry: list[str],
     zeros: dict[str, object] | None = None,
-    key_counts: DataFrame | None = None,
     max_rows_per_task: int = S.DEFAULT_MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Complete each key's series of ``unit`` steps between its first and last observed step.
@@ -47,12 +46,13 @@ def fill_gaps(
     zeros = zeros or {}
     t = F.col(time_col)
     specs = [S.lead(time_col, 1, "_next")] + [S.prev_nonnull(c, f"_prev_{c}") for c in carry]
-    seq = S.neighbours(observed, keys, [time_col], specs, max_rows_per_task, key_counts)
+    # Written once, so that the raw input is read once: the rows are counted per
+    # key, and both branches below read them.
+    observed = stored(observed, "observed-steps")
+    seq = S.neighbours(observed, keys, [time_col], specs, max_rows_per_task)
+    # The value carried into the gap after an observed step is that step's filled value.
     filled = {f"{c}_filled": F.coalesce(F.col(c), F.col(f"_prev_{c}")) for c in carry}
-    # The value carried into the gap after an observed step is that step's filled
-    # value.  The observed rows are materialised once (one row per key and
-    # observed step), so the raw input is read once for both branches below.
-    seq = reliable_checkpoint(seq.withColumns(filled))
+    seq = seq.withColumns(filled)
     out_cols = [*observed.columns, *filled]
 
     present = seq.select(*out_cols)

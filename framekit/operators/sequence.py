@@ -15,34 +15,35 @@ third of all rows that task never finishes.  This operator therefore:
 1. counts rows per key with a partial aggregate and marks keys above
    ``max_rows_per_task`` as hot (at most ``total / max_rows_per_task`` keys,
    so the list is small);
-2. cuts the rows of hot keys into buckets at approximate quantiles of the
-   first order column, computed over the hot rows together.  A bucket is a
-   subset of one global quantile range, so no bucket holds more than about
-   ``max_rows_per_task`` rows whatever the key distribution;
-3. runs the window per (key, bucket) and fixes the rows near bucket edges with
-   a carry: each bucket's first and last few values are summarised (a handful
-   of rows per bucket), neighbouring buckets' summaries are combined with a
-   window over that small table, and the result is broadcast back.  The
-   broadcast holds one row per bucket, so its size is bounded by the number of
-   buckets, which is checked.
-
-Rows of other keys take the ordinary window path.  Ties in the first order
-column never straddle a bucket edge, so results do not depend on the split.
+2. splits the rows of hot keys into ranges of the keys and the whole order,
+   whose bounds Spark samples.  A large key gets ranges in proportion to its
+   rows, and rows that tie in the first order columns are split like others;
+3. runs the window per key and range and fixes the rows near the edges with a
+   carry: the first and last few values of each range are summarised (a handful
+   of rows per range), neighbouring summaries are combined with a window over
+   that small table, and the result is joined back.  A range follows its
+   predecessor without overlap, so that table has at most one row per range and
+   one per hot key; it is broadcast only while this sum is small.
+
+Rows of other keys take the ordinary window path.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from framekit.sources.tables import stored
 
 # Default largest number of rows one window task should hold.
 DEFAULT_MAX_ROWS_PER_TASK = 5_000_000
-# Carry tables above this many buckets are joined by shuffle instead of broadcast.
-MAX_BROADCAST_BUCKETS = 200_000
+# Carry tables that may have more rows than this are joined by shuffle instead of broadcast.
+MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -76,16 +77,19 @@ def running_sum(col: str, out: str | None = None) -> Spec:
     return Spec(out or f"{col}_running_sum", "running_sum", col, 1)
 
 
-def _order_number(c: Column, dtype: str) -> Column:
-    """A double that never decreases along the column's order."""
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    if dtype == "timestamp_ntz":
-        # Zone-free arithmetic: a session-zone cast would not be monotone across DST gaps.
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c).cast("double")
-    if dtype == "timestamp":
-        return F.unix_micros(c).cast("double")
-    return c.cast("double")
+def _split_by_key(df: DataFrame, keys: list[str], chosen: list[Row]) -> tuple[DataFrame, DataFrame]:
+    """Rows of the chosen keys, and all others; NULL is a key like any other."""
+    schema = StructType([StructField(f"_chosen_{k}", df.schema[k].dataType) for k in keys])
+    listed = F.broadcast(df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in chosen], schema))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_chosen_{k}")) for k in keys])
+    return df.join(listed, same, "left_semi"), df.join(listed, same, "left_anti")
+
+
+def in_ranges(df: DataFrame, order: list[str], ranges: int) -> DataFrame:
+    """``df`` with ``_bucket``, the number of the row's range in ``order``; ranges hold about equally many rows."""
+    dealt = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order])
+    # The bounds are sampled anew in every run of the plan, so the result is written.
+    return stored(dealt.withColumn("_bucket", F.spark_partition_id()), "sequence-ranges")
 
 
 def _local_values(specs: list[Spec], w) -> dict[str, Column]:
@@ -145,31 +149,13 @@ def neighbours(
         return df.withColumns(_local_values(specs, w))
 
     if keys:
-        if len(keys) != 1:
-            raise ValueError("hot-key splitting supports one key column")
-        key = keys[0]
-        hot_keys = [r[key] for r in hot_rows]
         total_hot = sum(r["count"] for r in hot_rows)
-        is_hot = F.col(key).isin(hot_keys)
-        if None in hot_keys:
-            is_hot = is_hot | F.col(key).isNull()
-        cold = df.filter(~is_hot | is_hot.isNull())
-        hot = df.filter(is_hot)
+        hot, cold = _split_by_key(df, keys, hot_rows)
     else:
-        total_hot = total
-        cold = None
-        hot = df
+        total_hot, hot, cold = total, df, None
 
-    dtype = dict(df.dtypes)[order[0]]
     n_buckets = max(2, 2 * math.ceil(total_hot / max_rows_per_task))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    hot = hot.withColumn("_ord_num", _order_number(F.col(order[0]), dtype))
-    cuts = hot.approxQuantile("_ord_num", probs, 1.0 / (4 * n_buckets))
-    splits = sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
-    splits = [-math.inf] + splits + [math.inf]
-    hot = hot.withColumn("_ord_num", F.coalesce(F.col("_ord_num"), F.lit(-math.inf)))
-    hot = Bucketizer(splits=splits, inputCol="_ord_num", outputCol="_bucket", handleInvalid="keep").transform(hot)
-    hot = hot.drop("_ord_num")
+    hot = in_ranges(hot, [*keys, *order], n_buckets)
 
     part = [F.col(k) for k in keys] + [F.col("_bucket")]
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -224,11 +210,14 @@ def neighbours(
         )
     for c in sum_cols:
         carry_cols[f"_carry_sum_{c}"] = F.sum(f"_total_{c}").over(ws.rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.withColumns(carry_cols).select(*keys, "_bucket", *carry_cols.keys())
-    # The single-partition window above runs over one row per bucket only.
-    if len(splits) - 1 <= MAX_BROADCAST_BUCKETS:
+    carry = summary.withColumns(carry_cols).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bucket").alias("_at"), *carry_cols.keys()
+    )
+    # Without keys the window above runs in one task, over one row per bucket only.
+    if len(hot_rows) + n_buckets <= MAX_BROADCAST_ROWS:
         carry = F.broadcast(carry)
-    fixed = hot.join(carry, on=[*keys, "_bucket"], how="left")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    fixed = hot.join(carry, reduce(Column.__and__, same, F.col("_bucket") == F.col("_at")), "left")
 
     fixes = {}
     for s in specs:

@@ -150,9 +150,8 @@ def basin_hourly_gap_fill(spark: SparkSession, root: str, max_rows_per_task: int
     per_hour = s.groupBy("basin_id", "hour_start").agg(
         F.count(F.lit(1)).alias("sample_count"), F.avg("browning_test").alias("mean_browning")
     )
-    raw_counts = read_table(spark, root, "water_samples", ["basin_id"]).groupBy("basin_id").count()
     full = G.fill_gaps(
-        per_hour, ["basin_id"], "hour_start", "hour", ["mean_browning"], {"sample_count": 0}, raw_counts, max_rows_per_task
+        per_hour, ["basin_id"], "hour_start", "hour", ["mean_browning"], {"sample_count": 0}, max_rows_per_task
     )
     return full.select(
         "basin_id",

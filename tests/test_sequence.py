@@ -55,6 +55,27 @@ def test_matches_plain_window(spark, seed, keys, max_rows):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in plain(df, keys).collect())
 
 
+def test_many_rows_of_one_time_and_many_large_keys(spark):
+    """All rows share the first order column, and every one of twenty keys is above the limit."""
+    df = spark.createDataFrame([(i % 20 or None, 5, i, i % 7 or None) for i in range(4000)], "k int, t int, id int, v int")
+    got = S.neighbours(df, ["k"], ["t", "id"], SPECS, max_rows_per_task=50)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain(df, ["k"]).collect()))
+
+
+def test_ranges_split_ties_and_stay_few(spark):
+    df = spark.createDataFrame([(0 if i < 3000 else i % 20, 5, i) for i in range(4000)], "k int, t int, id int")
+    sizes = S.in_ranges(df, ["k", "t", "id"], 80).groupBy("k", "_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < 200
+    assert len(sizes) <= 80 + 20
+
+
+def test_several_key_columns(spark):
+    df = spark.createDataFrame([(i % 2, None if i % 3 else 1, i) for i in range(300)], "a int, b int, id int")
+    got = S.neighbours(df, ["a", "b"], ["id"], [S.lag("id")], max_rows_per_task=20)
+    want = df.withColumn("id_lag1", F.lag("id").over(Window.partitionBy("a", "b").orderBy("id")))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_positions_are_gap_free_and_ordered(spark):
     df = spark.createDataFrame([(r[0], r[1], r[2]) for r in rows(5, 300)], "k int, t int, id int")
     got = with_positions(df, [F.col("t").desc(), F.col("id")], partitions=7).collect()
