@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,23 +192,37 @@ ORDER_STREAM_COLUMNS = ["orderid", "custid", "empid", "orderdate", "shippeddate"
 def order_stream_dedup(orders: DataFrame) -> DataFrame:
     """Each order once, on its first arrival; the seen ids live in the state store.
 
-    Resends can come at any time, so seen ids are kept for good; for very many
-    orders use the RocksDB state store provider.
+    Resends can come at any time, so seen ids are kept for good.  Start the
+    stream with :func:`state_on_disk`, so that they need not fit in memory.
     """
     return orders.select(*ORDER_STREAM_COLUMNS).dropDuplicates(["orderid"])
 
 
-def run_order_stream_dedup(spark: SparkSession, feed: str, work_dir: str) -> DataFrame:
-    q = (
-        order_stream_dedup(read_feed(spark, feed))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .option("path", f"{work_dir}/orders")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on disk instead of in executor memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def run_order_stream_dedup(spark: SparkSession, feed: str, work_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Replay ``feed`` to its end through :func:`order_stream_dedup`; a further run goes on where this one ended."""
+    with state_on_disk(spark):
+        q = (
+            order_stream_dedup(read_feed(spark, feed, max_files_per_trigger))
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .option("path", f"{work_dir}/orders")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
     return spark.read.parquet(f"{work_dir}/orders")
 
 

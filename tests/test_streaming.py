@@ -2,6 +2,7 @@
 
 import shutil
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -56,3 +57,14 @@ def test_hourly_counts_close_open_hours_from_a_second_file(spark, data_dir):
     ref = tempfile.mkdtemp()
     pq.write_table(rows, f"{ref}/water_samples.parquet")
     assert_same(got, ref, FS.HOURLY_SAMPLE_STREAM_SQL)
+
+
+def test_order_dedup_over_several_micro_batches(spark, data_dir):
+    """One file per micro-batch, with orders resent from batch to batch."""
+    rows = pq.read_table(f"{data_dir.rstrip('/')}/sf0.001/sales_orders.parquet")
+    feed, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in range(4):
+        pq.write_table(rows.slice(i * rows.num_rows // 5, 2 * rows.num_rows // 5 + 1), f"{feed}/part-{i}.parquet")
+    got = FS.run_order_stream_dedup(spark, feed, work, max_files_per_trigger=1)
+    assert sorted(r["orderid"] for r in got.select("orderid").collect()) == sorted(set(rows.column("orderid").to_pylist()))
+    assert len(list(Path(work, "checkpoint", "commits").glob("[0-9]*"))) == 4
