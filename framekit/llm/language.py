@@ -11,7 +11,6 @@ All automata are small tables, so tasks parse many texts in step with numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +31,6 @@ PIECE = 512
 BATCH_BYTES = 4 << 20
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 #: ASCII bytes that are no letters: white space separates words, the rest is left out.
 SPACES = b"\t\n\v\f\r "
@@ -132,7 +130,7 @@ def phrases(texts: list[str], model: Languages) -> np.ndarray:
 def predicted(texts: list[str | None], model: Languages) -> tuple[list[str], list[float]]:
     """Language and score of every text."""
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-    known = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if model.names else []
+    known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if model.names else []
     while known:
         part, size = [], 0
         while known and (not part or size + len(texts[known[-1]]) <= BATCH_BYTES):
@@ -151,19 +149,22 @@ def learned(df: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """Automata of the languages that ``df`` is labelled with.
 
     The sample of a language is ``EXCERPTS`` excerpts of at most
-    ``EXCERPT_CHARS`` characters, from the texts whose ids have the lowest
-    hashes among an equal share of all ids.  Rows without text, label or id teach nothing.
+    ``EXCERPT_CHARS`` characters, from anywhere in the texts whose ids have the
+    lowest hashes among an equal share of all ids.  Rows without text, label or id teach nothing.
     """
     text, hashed = F.col(text_col), F.xxhash64(id_col)
     rows = df.where(f"{text_col} IS NOT NULL AND {lang_col} IS NOT NULL AND {id_col} IS NOT NULL").select(
         F.col(lang_col).alias("lang"), F.pmod(hashed, F.lit(EXCERPTS)).alias("place"), hashed.alias("hash"), text.alias("text")
     )
     lowest = [r[0] for r in rows.groupBy("lang", "place").agg(F.min("hash")).select("min(hash)").collect()]
-    excerpts: dict[str, dict[int, str]] = {}
-    for r in rows.where(F.col("hash").isin(lowest)).select("lang", "hash", F.substring("text", 1, EXCERPT_CHARS).alias("text")).collect():
-        texts = excerpts.setdefault(r["lang"], {})
-        texts[r["hash"]] = max(texts.get(r["hash"], ""), r["text"])
-    return fitted({lang: " ".join(text for _, text in sorted(texts.items())) for lang, texts in excerpts.items()})
+    start = F.pmod("hash", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1) + 1
+    excerpt = F.substring("text", start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text")
+    # Rows that repeat an id and label give one excerpt.
+    found = rows.where(F.col("hash").isin(lowest)).select("lang", "hash", excerpt).groupBy("lang", "hash").agg(F.max("text").alias("text"))
+    excerpts: dict[str, list[str]] = {}
+    for r in sorted(found.collect()):
+        excerpts.setdefault(r["lang"], []).append(r["text"])
+    return fitted({lang: " ".join(texts) for lang, texts in excerpts.items()})
 
 
 def with_language(df: DataFrame, model: Languages, text_col: str = "text") -> DataFrame:

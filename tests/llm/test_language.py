@@ -47,3 +47,8 @@ def test_odd_rows(documents, odd_documents):
     nothing = learned(documents([]))
     assert with_language(documents([]), nothing).count() == 0
     assert predicted(["some text"], nothing) == (["und"], [0.0])
+
+
+def test_only_letters_make_a_language():
+    model = fitted({"en": "some words", "fr": "des mots"})
+    assert predicted(["12 ²½ _-", "² some words", "", None], model)[0] == ["und", "en", "und", "und"]
