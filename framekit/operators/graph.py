@@ -8,7 +8,9 @@ its place in the other string (the pigeonhole argument behind PassJoin).  So
 each string emits its pieces, each shorter-or-equal string emits its
 substrings near the piece positions, and an equi-join on (length, piece,
 text) yields a candidate superset that is verified exactly.  No pair is
-skipped and no cross join is planned.
+skipped and no cross join is planned.  Strings that share a very common piece
+are filed once more by what is left of them without it: the same edits must
+turn one rest into the other, so one piece of the rest survives as well.
 
 ``connected_components`` labels every vertex with the smallest vertex of its
 component.  It rewrites the edges until every component is a star around its
@@ -31,48 +33,64 @@ def _bound(length: F.Column, min_similarity: int) -> F.Column:
     return F.floor(length * num / 200).cast("int")
 
 
-def _pieces(df: F.Column | DataFrame, min_similarity: int) -> DataFrame:
-    """(lb, i, start, len) for each piece of a length-lb string; needs column ``lb``."""
-    df = df.withColumn("_k", _bound(F.col("lb"), min_similarity))
-    df = df.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("_k"))))
-    n = F.col("_k") + 1
-    base = F.floor(F.col("lb") / n).cast("int")
-    r = F.pmod(F.col("lb"), n)
-    first_long = n - r
-    df = df.withColumns(
-        {
-            "_start": F.col("i") * base + F.greatest(F.lit(0), F.col("i") - first_long),
-            "_len": base + F.when(F.col("i") >= first_long, 1).otherwise(0),
-        }
-    )
-    return df
+def _filed(rows: DataFrame, searches: bool) -> DataFrame:
+    """File every row under the pieces of its ``rest``.
 
+    ``rows`` has ``s, block, rest, lb, k``: the string, what it shares with its
+    partners so far, what is left of it, the length left of the longer partner,
+    and the most edits.  The longer partner gives its ``k + 1`` pieces; the other
+    one (``searches``) gives all its parts that a piece may have moved to.
+    """
+    n = F.col("k") + 1
+    rows = rows.withColumn("i", F.explode(F.sequence(F.lit(0), "k")))
+    base, more = F.floor(F.col("lb") / n).cast("int"), F.pmod("lb", n)
+    rows = rows.withColumns({
+        "at": F.col("i") * base + F.greatest(F.lit(0), F.col("i") - (n - more)),
+        "size": base + F.when(F.col("i") >= n - more, 1).otherwise(0),
+    })
+    if searches:
+        low = F.greatest(F.lit(0), F.col("at") - F.col("k"))
+        high = F.least(F.length("rest") - F.col("size"), F.col("at") + F.col("k"))
+        rows = rows.where(low <= high).withColumn("at", F.explode(F.sequence(low, high)))
+    piece = F.substring("rest", F.col("at") + 1, F.col("size"))
+    rest = F.concat(F.substring("rest", F.lit(1), F.col("at")), F.substring("rest", F.col("at") + F.col("size") + 1, F.length("rest")))
+    return rows.select(
+        "s", F.concat_ws("\n", "block", "lb", "i", piece).alias("block"), rest.alias("rest"), (F.col("lb") - F.col("size")).alias("lb"), "k"
+    )
 
-def similar_pairs(keys: DataFrame, col: str, min_similarity: int) -> DataFrame:
-    """All unordered pairs (a, b), a < b, of distinct values of ``col`` with
-    edit similarity >= ``min_similarity``; columns ``a``, ``b``."""
-    if not 0 < min_similarity <= 100:
-        raise ValueError("threshold must be in 1..100")
-    vals = keys.select(F.col(col).alias("s")).filter(F.col("s").isNotNull()).distinct()
-    vals = vals.withColumn("ls", F.length("s")).filter(F.col("ls") > 0)
 
-    longer = _pieces(vals.withColumn("lb", F.col("ls")), min_similarity)
-    longer = longer.select("lb", "i", F.substring("s", F.col("_start") + 1, F.col("_len")).alias("piece"), F.col("s").alias("b"))
+def filed_by_pieces(vals: DataFrame, min_similarity: int, block_pairs: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct strings ``s`` as longer and as other partners, each with the ``block`` in which they meet.
 
-    # Lengths lb of partners at least as long: lb - la <= bound(lb).
+    Blocks of more than ``block_pairs`` pairs are split by a second piece.
+    """
+    # Partners of a string of length lb are at most _bound(lb) shorter.
     num = int(round((100.5 - min_similarity) * 2))
-    max_lb = F.floor(F.col("ls") * 200 / (200 - num)).cast("int")
-    shorter = vals.withColumn("lb", F.explode(F.sequence(F.col("ls"), F.greatest(F.col("ls"), max_lb))))
-    shorter = _pieces(shorter, min_similarity)
-    shorter = shorter.filter(F.col("lb") - F.col("ls") <= F.col("_k"))
-    lo = F.greatest(F.lit(0), F.col("_start") - F.col("_k"))
-    hi = F.least(F.col("ls") - F.col("_len"), F.col("_start") + F.col("_k"))
-    shorter = shorter.filter(lo <= hi).withColumn("_q", F.explode(F.sequence(lo, hi)))
-    shorter = shorter.select(
-        "lb", "i", F.substring("s", F.col("_q") + 1, F.col("_len")).alias("piece"), F.col("s").alias("a")
+    longest = F.greatest(F.length("s"), F.floor(F.length("s") * 200 / (200 - num)).cast("int"))
+    start = [F.lit("").alias("block"), F.col("s").alias("rest")]
+    longer = vals.select("s", *start, F.length("s").alias("lb"))
+    other = vals.select("s", *start, F.explode(F.sequence(F.length("s"), longest)).alias("lb"))
+    longer, other = (rows.withColumn("k", _bound(F.col("lb"), min_similarity)) for rows in (longer, other))
+    longer, other = _filed(longer, False), _filed(other.where(F.col("lb") - F.length("s") <= F.col("k")), True)
+    sizes = longer.groupBy("block").agg(F.count("*").alias("n")).join(other.groupBy("block").agg(F.count("*").alias("m")), "block")
+    large = stored(sizes.where(F.col("n") * F.col("m") > block_pairs).select("block"), "common-pieces")
+    if large.isEmpty():
+        return longer, other
+    return tuple(
+        rows.join(large, "block", "left_anti").select("s", "block")
+        .unionByName(_filed(rows.join(large, "block", "left_semi"), searches).select("s", "block").distinct())
+        for rows, searches in ((longer, False), (other, True))
     )
 
-    cand = shorter.join(longer, ["lb", "i", "piece"]).filter(F.col("a") != F.col("b"))
+
+def similar_pairs(keys: DataFrame, col: str, min_similarity: int, block_pairs: int = 1_000_000) -> DataFrame:
+    """All unordered pairs (a, b), a < b, of distinct values of ``col`` with
+    edit similarity >= ``min_similarity``; columns ``a``, ``b``."""
+    if not 0 < min_similarity <= 100:
+        raise ValueError("threshold must be in 1..100")
+    vals = stored(keys.select(F.col(col).alias("s")).where("s <> ''").distinct(), "distinct-strings")
+    longer, other = filed_by_pieces(vals, min_similarity, block_pairs)
+    cand = longer.select("block", F.col("s").alias("b")).join(other.select("block", F.col("s").alias("a")), "block").where("a <> b")
     cand = cand.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return cand.filter(edit_similarity("a", "b") >= min_similarity)
 
