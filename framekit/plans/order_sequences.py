@@ -203,7 +203,10 @@ def customer_monthly_freight_filled(
         F.count(F.lit(1)).alias("num_orders"),
         F.coalesce(F.sum("freight"), F.lit(0)).cast("decimal(38,4)").alias("month_freight"),
     )
-    full = G.fill_gaps(per_month, ["custid"], "month_start", "month", ["month_freight"], {"num_orders": 0}, max_rows_per_task)
+    full = G.fill_gaps(
+        per_month, ["custid"], "month_start", "month", ["month_freight"], {"num_orders": 0},
+        raw_customer_counts(spark, root), max_rows_per_task,
+    )
     return full.select(
         "custid",
         "month_start",
