@@ -24,13 +24,16 @@ from framekit.sources.tables import read_table, stored
 
 SEED_WORDS = 3
 
-#: Long test items are searched in pieces of so many words; a passage holds two.
+#: Long test items are searched in pieces of so many words, the last one overlapping; a passage holds two.
 PIECE_WORDS = 64
 PASSAGE_WORDS = 2 * PIECE_WORDS
 
 #: Share of an item's words that the alignment must score: one for a match, minus one for a change or gap.
 MIN_SCORE = 0.5
 
+#: Words that the alignment must score besides, as a shorter phrase may be anyone's; a shorter item must occur whole.
+MIN_WORDS = 8
+
 #: Seeds that more passages share than this many times the item's median are not rare.
 COMMON_TIMES, COMMON_MORE = 8, 8
 
@@ -62,7 +65,8 @@ def item_pieces(items: DataFrame, id_col: str = "item_id", text_col: str = "text
             rows = []
             for item, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = words_of(text)
-                for start in range(0, max(1, len(words) - SEED_WORDS + 1), PIECE_WORDS):
+                last = max(0, len(words) - PIECE_WORDS)
+                for start in [*range(0, last, PIECE_WORDS), last]:
                     piece = words[start : start + PIECE_WORDS]
                     seeds = np.unique(seed_hashes(piece)).tolist()
                     if seeds:
@@ -142,8 +146,8 @@ def leaks(
     """Documents that hold a copy of a test item, however it was edited.
 
     Returns ``doc_id, text_hash, item_id, score``: one row per pair with a
-    score of at least ``min_score``, the best over all passages; 1 is a full
-    copy.  ``text_hash`` (XXH64 of the text) tells apart rows that share an id.
+    score of at least ``min_score`` and ``MIN_WORDS`` words, the best over all
+    passages; 1 is a full copy.  ``text_hash`` (XXH64 of the text) tells apart rows that share an id.
     ``items`` has ``item_id`` and ``text``; items of fewer than three words are
     not searched.  NULL and empty texts hold nothing.
     """
@@ -160,8 +164,11 @@ def leaks(
         for batch in batches:
             for start in range(0, batch.num_rows, ALIGNED_AT_ONCE):
                 part = batch.slice(start, ALIGNED_AT_ONCE)
-                scores = alignment_scores(part.column(3).to_pylist(), part.column(4).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(scores)], ["doc_id", "text_hash", "item_id", "score"])
+                pieces = part.column(3).to_pylist()
+                scores, sizes = alignment_scores(pieces, part.column(4).to_pylist()), np.array([piece.count(" ") + 1 for piece in pieces])
+                enough = np.rint(scores * sizes) >= np.minimum(MIN_WORDS, sizes)
+                found = pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(scores)], ["doc_id", "text_hash", "item_id", "score"])
+                yield found.filter(pa.array(enough))
 
     texts = pairs.join(passages.drop("seeds"), "place").join(pieces.drop("seeds"), "piece")
     scored = texts.select("doc_id", "text_hash", "item_id", "words", "passage").mapInArrow(

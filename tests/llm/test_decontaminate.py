@@ -41,3 +41,12 @@ def test_copies_are_found_and_clean_texts_left(spark, documents, odd_documents):
     # Rows that share an id with a leaked text stay: their own texts are clean.
     assert without_leaks(df, bench).count() == df.count() - len(expected)
     assert leaks(df, bench.limit(0)).count() == leaks(documents([]), bench).count() == 0
+
+
+def test_a_shared_phrase_is_no_copy(spark, documents):
+    """Neither the end of a long item nor a phrase of a short one makes a text a copy."""
+    long = [f"w{i}" for i in range(64)] + ["of", "the", "following"]
+    bench = spark.createDataFrame([(1, " ".join(long)), (2, "which one of these is it"), (3, "name the capital")], "item_id long, text string")
+    rows = [(i, f"text {i} says one of the following and one of these too") for i in range(20)]
+    rows += [(100, " ".join(["x", *long, "y"])), (101, " ".join(long[20:])), (102, "now which one of these is it then"), (103, "please name the capital now")]
+    assert {(r.doc_id, r.item_id) for r in leaks(documents(rows), bench).collect()} == {(100, 1), (101, 1), (102, 2), (103, 3)}
