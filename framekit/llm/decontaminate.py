@@ -4,7 +4,9 @@ Training texts are read in overlapping passages.  A passage that shares rare
 word n-grams with a test item is aligned with it word by word, so that edited
 or partly rewritten copies are scored too.  What is rare is decided from the
 passages of the whole corpus, against the item's own typical n-gram: an item
-that leaked into very many documents still keeps its seeds.
+that leaked into very many documents still keeps its seeds.  Passages that hold
+only common n-grams of an item are aligned with it when they hold two of them,
+as every copy does in which only words were changed or left out.
 
 The n-grams of the test items reach the tasks as a bit map of fixed size, so
 neither a large benchmark nor a large corpus has to fit anywhere.
@@ -37,6 +39,9 @@ MIN_WORDS = 8
 #: Seeds that more passages share than this many times the item's median are not rare.
 COMMON_TIMES, COMMON_MORE = 8, 8
 
+#: Common seeds that more pieces share than this are looked up in pairs, so that a phrase of many items does not join them all.
+SHARED_PIECES = 8
+
 #: The bit map of seeds has 2^26 bits, 8 MB, in blocks of 2^15.
 MAP_BITS, BLOCK_BITS = 26, 15
 
@@ -116,6 +121,31 @@ def seeded_passages(df: DataFrame, id_col: str, text_col: str, bits: np.ndarray)
     return stored(found.select(F.monotonically_increasing_id().alias("place"), "*"), "seeded-passages")
 
 
+def seed_pairs(seeds: DataFrame, key: str) -> DataFrame:
+    """All pairs of seeds that stand under the same key."""
+    own = seeds.groupBy(key).agg(F.collect_set("seed").alias("own")).where(F.size("own") > 1)
+    first = own.select(key, "own", F.explode("own").alias("first"))
+    return first.select(key, "first", F.explode(F.filter("own", lambda seed: seed > F.col("first"))).alias("second"))
+
+
+def candidate_pairs(pieces: DataFrame, passages: DataFrame) -> DataFrame:
+    """``place, piece, certain``: passages to align with a piece; the uncertain ones only if they share two seeds."""
+    seeds = pieces.select("piece", F.explode("seeds").alias("seed"))
+    hits = passages.select("place", F.explode("seeds").alias("seed"))
+    spread = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("passages")), "seed").join(
+        seeds.groupBy("seed").agg(F.count("*").alias("pieces")), "seed"
+    )
+    typical = spread.groupBy("piece").agg(F.median("passages").alias("typical"))
+    rare = F.col("passages") <= COMMON_TIMES * F.col("typical") + COMMON_MORE
+    ranked = stored(spread.join(typical, "piece").select("piece", "seed", "pieces", rare.alias("certain")), "item-seeds")
+    single = F.col("certain") | (F.col("pieces") <= SHARED_PIECES)
+    direct = hits.join(ranked.where(single).select("piece", "seed", "certain"), "seed").select("place", "piece", "certain")
+    shared = ranked.where(~single).select("piece", "seed")
+    paired = seed_pairs(hits.join(shared.select("seed").distinct(), "seed"), "place").join(seed_pairs(shared, "piece"), ["first", "second"])
+    found = direct.unionByName(paired.select("place", "piece", F.lit(True).alias("certain")))
+    return found.groupBy("place", "piece").agg(F.max("certain").alias("certain"))
+
+
 def alignment_scores(pieces: list[str], passages: list[str]) -> np.ndarray:
     """Smith-Waterman score of each piece in its passage, as a share of the piece's words."""
     ids: dict[str, int] = {}
@@ -154,11 +184,6 @@ def leaks(
     pieces = item_pieces(items)
     seeds = pieces.select("piece", F.explode("seeds").alias("seed"))
     passages = seeded_passages(df, id_col, text_col, seed_map(seeds))
-    hits = passages.select("place", F.explode("seeds").alias("seed"))
-    spread = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("passages")), "seed")
-    typical = spread.groupBy("piece").agg(F.median("passages").alias("typical"))
-    rare = spread.join(typical, "piece").where(F.col("passages") <= COMMON_TIMES * F.col("typical") + COMMON_MORE)
-    pairs = hits.join(rare.select("piece", "seed"), "seed").select("place", "piece").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +195,11 @@ def leaks(
                 found = pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(scores)], ["doc_id", "text_hash", "item_id", "score"])
                 yield found.filter(pa.array(enough))
 
-    texts = pairs.join(passages.drop("seeds"), "place").join(pieces.drop("seeds"), "piece")
+    shared = F.size(F.array_intersect("seeds", "piece_seeds"))
+    texts = (
+        candidate_pairs(pieces, passages).join(passages, "place")
+        .join(pieces.withColumnRenamed("seeds", "piece_seeds"), "piece").where(F.col("certain") | (shared > 1))
+    )
     scored = texts.select("doc_id", "text_hash", "item_id", "words", "passage").mapInArrow(
         align, "doc_id long, text_hash long, item_id long, score double"
     )

@@ -50,3 +50,13 @@ def test_a_shared_phrase_is_no_copy(spark, documents):
     rows = [(i, f"text {i} says one of the following and one of these too") for i in range(20)]
     rows += [(100, " ".join(["x", *long, "y"])), (101, " ".join(long[20:])), (102, "now which one of these is it then"), (103, "please name the capital now")]
     assert {(r.doc_id, r.item_id) for r in leaks(documents(rows), bench).collect()} == {(100, 1), (101, 1), (102, 2), (103, 3)}
+
+
+@pytest.mark.parametrize("variants", [1, 12])
+def test_edited_copies_that_occur_often(spark, documents, variants):
+    """One verbatim copy, and many with every fifth word changed; also when many items share all but their last words."""
+    item = [f"w{i}" for i in range(40)]
+    bench = [(v, " ".join([*item, f"v{v}", f"u{v}"])) for v in range(variants)]
+    rows = [(0, " ".join(item))] + [(i, " ".join(f"x{i}" if k % 5 == 4 else w for k, w in enumerate(item))) for i in range(1, 101)]
+    found = leaks(documents(rows), spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, v) for i in range(101) for v in range(variants)}
