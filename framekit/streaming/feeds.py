@@ -14,7 +14,6 @@ or daylight-saving rule moves them.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -81,18 +80,20 @@ def hourly_sample_stream(samples: DataFrame) -> DataFrame:
     return r.groupBy("basin_id", "hour_start", "_closes_at").agg(F.count(F.lit(1)).alias("sample_count"))
 
 
-def run_hourly_sample_stream(spark: SparkSession, feed: str, work_dir: str) -> DataFrame:
+def run_hourly_sample_stream(spark: SparkSession, feed: str, work_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Replay ``feed`` to its end through :func:`hourly_sample_stream`.
 
-    Hours still open when the bounded feed ends (within the lateness
-    allowance of the newest reading) are closed by one final batch over only
-    those hours.  That batch is written apart from the stream's committed
-    output, so running again after more files arrive resumes the stream from
-    its checkpoint and closes the then-open hours afresh: nothing is lost or
-    counted twice.
+    Files need not come in the order of their readings, so the stream may have
+    closed an hour before all of its readings were read, and the newest hours
+    are still open when the feed ends.  One final batch therefore counts the
+    feed again.  A count only grows with more readings, so the higher one
+    holds; hours of files that have left the feed stay as the stream counted
+    them.  The batch is written apart from the stream's committed output, so
+    running again after more files arrive resumes the stream from its
+    checkpoint: nothing is lost or counted twice.
     """
     q = (
-        hourly_sample_stream(read_feed(spark, feed))
+        hourly_sample_stream(read_feed(spark, feed, max_files_per_trigger))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -104,32 +105,12 @@ def run_hourly_sample_stream(spark: SparkSession, feed: str, work_dir: str) -> D
     closed = spark.read.schema("basin_id int, hour_start timestamp_ntz, _closes_at timestamp, sample_count bigint").parquet(
         f"{work_dir}/closed"
     )
-    emitted = closed.select("basin_id", "hour_start")
-    readings = spark.read.parquet(feed)
-    watermark = final_watermark(q)
-    if watermark is not None:
-        # Hours closing before the watermark were emitted by the stream; only
-        # readings of later hours are read again (the filter reaches the scan).
-        earliest_open = watermark - dt.timedelta(hours=1 + LATE_AFTER_HOUR_END_HOURS)
-        readings = readings.filter(F.col("sample_time") >= F.lit(earliest_open).cast("timestamp_ntz"))
-    tail = counted_readings(readings).join(emitted, ["basin_id", "hour_start"], "left_anti")
-    tail = tail.dropDuplicates(["sample_id"]).groupBy("basin_id", "hour_start").agg(F.count(F.lit(1)).alias("sample_count"))
-    # This run's closing of still-open hours is kept apart from the stream's
-    # committed output; a later run over more data computes its own.
-    tail_path = f"{work_dir}/closed_at_end/{uuid.uuid4().hex}"
-    tail.write.mode("errorifexists").parquet(tail_path)
-    final_tail = spark.read.parquet(tail_path)
-    return closed.select("basin_id", "hour_start", "sample_count").unionByName(final_tail)
-
-
-def final_watermark(query) -> dt.datetime | None:
-    """The highest event-time watermark a finished query reached, as a zone-free time."""
-    marks = []
-    for p in query.recentProgress:
-        w = (p.get("eventTime") or {}).get("watermark")
-        if w:
-            marks.append(dt.datetime.fromisoformat(w.replace("Z", "+00:00")).replace(tzinfo=None))
-    return max(marks) if marks else None
+    readings = counted_readings(spark.read.parquet(feed)).dropDuplicates(["sample_id", "_closes_at"])
+    counts = readings.groupBy("basin_id", "hour_start").agg(F.count(F.lit(1)).alias("sample_count"))
+    end_path = f"{work_dir}/counted_at_end/{uuid.uuid4().hex}"
+    counts.write.mode("errorifexists").parquet(end_path)
+    both = closed.select("basin_id", "hour_start", "sample_count").unionByName(spark.read.parquet(end_path))
+    return both.groupBy("basin_id", "hour_start").agg(F.max("sample_count").alias("sample_count"))
 
 
 def hourly_sample_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

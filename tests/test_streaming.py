@@ -1,5 +1,6 @@
 """Streaming jobs replayed to the end against batch SQL, and restarted midway."""
 
+import os
 import shutil
 import tempfile
 from pathlib import Path
@@ -68,3 +69,15 @@ def test_order_dedup_over_several_micro_batches(spark, data_dir):
     got = FS.run_order_stream_dedup(spark, feed, work, max_files_per_trigger=1)
     assert sorted(r["orderid"] for r in got.select("orderid").collect()) == sorted(set(rows.column("orderid").to_pylist()))
     assert len(list(Path(work, "checkpoint", "commits").glob("[0-9]*"))) == 4
+
+
+def test_hourly_counts_from_files_out_of_order(spark, data_dir):
+    """One file per micro-batch; later readings come first, and hours are spread over files."""
+    root = f"{data_dir.rstrip('/')}/sf0.001"
+    rows = pq.read_table(f"{root}/water_samples.parquet").sort_by("received_time")
+    feed, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    parts = [rows.take(list(range(i, rows.num_rows // 2, 2))) for i in (0, 1)] + [rows.slice(rows.num_rows // 2)]
+    for place, i in enumerate((0, 2, 1)):
+        pq.write_table(parts[i], f"{feed}/part-{i}.parquet")
+        os.utime(f"{feed}/part-{i}.parquet", (1_700_000_000 + place * 60,) * 2)
+    assert_same(FS.run_hourly_sample_stream(spark, feed, work, max_files_per_trigger=1), root, FS.HOURLY_SAMPLE_STREAM_SQL)
