@@ -100,7 +100,8 @@ def mixed(
     NULL last, and share as many words as the table has.  ``taken`` is at most
     ``max_repeats`` times ``size``; ``first_shard`` is the output shard in which
     the document first appears, NULL if it is not taken.  A NULL text has no words.
-    The driver holds one row per source.  The same rows always give the same mix.
+    Blocks have ``block_words`` words, or as few as the smallest target, so that
+    no small source is left out.  The driver holds one row per source.  The same rows always give the same mix.
     """
     spark = df.sparkSession
     rows = stored(
@@ -119,6 +120,7 @@ def mixed(
     sizes = [r["size"] for r in sources]
     turn = cycle(weights)
     targets = capped_targets(sizes, [next(turn) for _ in sources], max_repeats)
+    block_words = max(1, min([block_words, *(round(target) for target in targets if target)]))
     quotas = shard_quotas(targets, round(sum(sizes) / block_words), shards)
     plan = []
     for i, r in enumerate(sources):

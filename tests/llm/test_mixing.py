@@ -32,3 +32,10 @@ def test_odd_rows(documents, odd_documents):
     assert all(r.taken <= 3 * r.size for r in rows)
     assert {r.size for r in rows if r.doc_id in (2, 3, 4)} == {0}
     assert mixed(documents([]), (1, 2, 3)).count() == 0
+
+
+def test_small_sources_and_tables_are_not_left_out(documents):
+    rows = [(0, "word " * 40, "en", "a")] + [(i, "word " * 100, "en", "b") for i in range(1, 60)]
+    taken = {r.doc_id: r.taken for r in mixed(documents(rows), (1, 1)).collect()}
+    assert taken[0] == 120 and sum(taken.values()) == pytest.approx(5940, abs=120)
+    assert sum(r.taken for r in mixed(documents(rows[:1]), (1,)).collect()) == 40
