@@ -5,22 +5,30 @@ batch, line, column, value and rule.  A whole batch is rejected when any of its
 rows breaks a rule.  Only counts ever reach the driver.
 
 Whether a batch may store a key depends on which earlier batches were
-accepted, so acceptance is resolved in rounds over the *contested* keys only
-(keys offered by two or more otherwise valid batches): in each round the
-earliest undecided batch of every key is either blocked by an accepted
-earlier batch or cleared, and the globally earliest undecided batch always
-settles, so the rounds end.  The small per-round state is checkpointed
-reliably to cut lineage.
+accepted.  Only *contested* keys matter, those that two or more otherwise valid
+batches offer.  Batches that share such keys, also through others, form a
+connected set, and each set is decided in the order of its batches by one task,
+so a long chain of conflicts takes no more jobs than a short one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from framekit.functions.text import utf16_units
+from framekit.operators.aggregates import join_key_aggregate
+from framekit.operators.graph import connected_components
 from framekit.sources.tables import reliable_checkpoint
 
+#: Contested keys that one task decides without looking for connected sets first.
+MOST_ROWS_TOGETHER = 1_000_000
+
 VIOLATION_COLUMNS = ["batch_id", "line_no", "column", "value", "rule"]
 
 
@@ -77,37 +85,40 @@ def resolve_key_conflicts(
         rejected_stored = blocked.groupBy("batch_id").agg(F.min(key).alias(key))
         members = members.join(rejected_stored.select("batch_id"), "batch_id", "left_anti")
 
-    contested_keys = members.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
-    cm = reliable_checkpoint(members.join(contested_keys, key, "left_semi"))
-    if cm.limit(1).count() == 0:
-        # No key is offered by two batches: only stored keys can reject a batch.
-        none = cm.select("batch_id", key).limit(0)
-        return none if rejected_stored is None else none.unionByName(rejected_stored)
-    status = reliable_checkpoint(cm.select("batch_id").distinct().withColumn("_st", F.lit("U")))
-
-    while status.filter(F.col("_st") == "U").limit(1).count() > 0:
-        st = cm.join(status, "batch_id")
-        per_key = st.groupBy(key).agg(
-            F.min(F.when(F.col("_st") == "A", F.col("batch_id"))).alias("_acc"),
-            F.min(F.when(F.col("_st") != "R", F.col("batch_id"))).alias("_live"),
-        )
-        und = st.filter(F.col("_st") == "U").join(per_key, key)
-        verdict = und.groupBy("batch_id").agg(
-            F.max(F.col("_acc") < F.col("batch_id")).alias("_blocked"),
-            F.min(F.col("_live") == F.col("batch_id")).alias("_clear"),
-        )
-        status = status.join(verdict, "batch_id", "left").select(
-            "batch_id",
-            F.when(F.col("_st") != "U", F.col("_st"))
-            .when(F.col("_blocked"), F.lit("R"))
-            .when(F.col("_clear"), F.lit("A"))
-            .otherwise(F.lit("U"))
-            .alias("_st"),
-        )
-        status = reliable_checkpoint(status)
-
-    rejected = status.filter(F.col("_st") == "R").join(cm, "batch_id")
-    # The blocking key: one held by an accepted earlier batch.
-    acc = status.filter(F.col("_st") == "A").join(cm, "batch_id").select(key, F.col("batch_id").alias("_ab"))
-    reasons = rejected.join(acc, key).filter(F.col("_ab") < F.col("batch_id")).groupBy("batch_id").agg(F.min(key).alias(key))
-    return reasons if rejected_stored is None else reasons.unionByName(rejected_stored)
+    offers = members.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.min("batch_id").alias("first")).where("count > 1")
+    offers = reliable_checkpoint(offers)
+    contested = reliable_checkpoint(join_key_aggregate(members, offers.select(key, "first"), key, offers.select(key, "count"), MOST_ROWS_TOGETHER))
+    rejected = decided_in_order(contested, key)
+    return rejected if rejected_stored is None else rejected.unionByName(rejected_stored)
+
+
+def decided_in_order(contested: DataFrame, key: str) -> DataFrame:
+    """Rejected batches with the smallest key that an accepted earlier batch holds.
+
+    ``contested`` has ``key``, ``batch_id`` and the ``first`` batch that offers
+    the key.  Few rows are decided as one set; more are divided into connected
+    sets first.  A task keeps the taken keys of one set.
+    """
+    if contested.count() <= MOST_ROWS_TOGETHER:
+        sets = contested.withColumn("component", F.lit(0).cast("long"))
+    else:
+        links = contested.select(F.col("batch_id").alias("a"), F.col("first").alias("b"))
+        sets = contested.join(connected_components(contested, links, "batch_id"), "batch_id")
+    sets = sets.select("component", "batch_id", key).repartition("component").sortWithinPartitions("component", "batch_id", key)
+
+    def decide(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for table in tables for row in zip(*(column.to_pylist() for column in table.columns)))
+        current, taken = None, set()
+        for (component, batch), own in groupby(rows, key=lambda row: row[:2]):
+            if component != current:
+                current, taken = component, set()
+            offered = [row[2] for row in own]
+            blocked = next((k for k in offered if k in taken), None)
+            if blocked is None:
+                taken.update(offered)
+            else:
+                yield pa.RecordBatch.from_pydict({"batch_id": [batch], key: [blocked]}, arrow_schema)
+
+    result = contested.select("batch_id", key).schema
+    arrow_schema = to_arrow_schema(result)
+    return sets.mapInArrow(decide, result)

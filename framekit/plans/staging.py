@@ -1,9 +1,9 @@
 """Validated staging loads and order-table writes.
 
 Staged tables are Parquet folders below a table folder, exposed to SQL as a
-temporary view of the same name.  A load never overwrites what it reads: each
-version goes to a new folder and the view is repointed only after the write
-succeeded.  Dropping a staged table drops its catalog entry; data folders are
+temporary view of the same name.  A load never overwrites what it reads: it
+writes new data, then adds a version to the folder's log and repoints the view,
+so it can be stopped or run again at any time.  Dropping a staged table drops its catalog entry; data folders are
 never deleted by these jobs.
 
 * ``keyed_stage``: ``test_id`` required key, ``some_id`` defaults to 0,
@@ -17,10 +17,8 @@ a violation.  Batches are rejected whole.
 
 from __future__ import annotations
 
-import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +26,12 @@ from framekit.operators import validate as V
 from framekit.operators.ordering import with_positions
 from framekit.plans.common import orders
 from framekit.sources.tables import new_work_dir, read_table, reliable_checkpoint
+from framekit.sources.versions import add_version, read_parts, versions, write_part
 
 KEYED_WIDTH = 72
 NARROW_WIDTH = 10
 KEYED_SCHEMA = "test_id bigint, some_id int, some_string string, batch_id bigint"
+UPDATED_SCHEMA = "test_id bigint, some_id int, some_string string, last_update_id bigint"
 NARROW_SCHEMA = "id bigint, some_string string, batch_id bigint, line_no int"
 
 
@@ -50,9 +50,8 @@ def drop_if_exists(spark: SparkSession, name: str, kind: str = "table") -> None:
         raise ValueError(f"unknown object kind {kind!r}")
 
 
-def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point the staged table ``name`` at the version in ``path``."""
-    df = spark.read.parquet(path)
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Point the staged table ``name`` at a stored version."""
     df.createOrReplaceTempView(name)
     return df
 
@@ -121,19 +120,19 @@ def keyed_stage_load(spark: SparkSession, root: str, table_dir: str | None = Non
     drop_if_exists(spark, name, "table")
     rows, violations = keyed_candidates(offered_batches(spark, root, "keyed"))
     table, all_violations = accept_keyed(rows, violations)
-    path = f"{base}/v1"
-    table.write.parquet(path)
-    all_violations.write.parquet(f"{base}/violations")
-    staged = publish(spark, name, path)
-    write_sorted_copy(staged, ["some_id", "test_id"], ["some_id", "test_id", "some_string"], f"{base}/by_some_id")
-    return staged
+    part = {"data": write_part(table, base)}
+    staged = read_parts(spark, [part], KEYED_SCHEMA)
+    by_id = f"{base}/by_some_id/{uuid.uuid4().hex}"
+    write_sorted_copy(staged, ["some_id", "test_id"], ["some_id", "test_id", "some_string"], by_id)
+    add_version(spark, base, [part], violations=write_part(all_violations, base, "violations"), by_some_id=by_id)
+    return publish(staged, name)
 
 
 def keyed_stage_violations(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Every line and rule it breaks in the keyed staging load, so that rejected batches can be explained."""
     base = table_dir or new_work_dir(spark, "keyed_stage")
     keyed_stage_load(spark, root, base)
-    return spark.read.parquet(f"{base}/violations").withColumnRenamed("column", "column_name").select(
+    return spark.read.parquet(versions(spark, base)[-1]["violations"]).withColumnRenamed("column", "column_name").select(
         "batch_id", "line_no", "column_name", "value", "rule"
     )
 
@@ -168,10 +167,9 @@ def keyed_stage_update(spark: SparkSession, root: str, table_dir: str | None = N
         F.coalesce(F.col("_u.new_string"), F.col("some_string")).alias("some_string"),
         F.col("_u.update_id").alias("last_update_id"),
     )
-    path = f"{base}/v2"
-    new.write.parquet(path)
-    rejected.write.parquet(f"{base}/rejected_updates")
-    return publish(spark, name, path)
+    part = {"data": write_part(new, base)}
+    add_version(spark, base, [part], rejected_updates=write_part(rejected, base, "rejected_updates"))
+    return publish(read_parts(spark, [part], UPDATED_SCHEMA), name)
 
 
 # --------------------------------------------------------------- narrow stage
@@ -187,58 +185,53 @@ def narrow_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.drop("_violations"), V.explode_violations(rows)
 
 
-def narrow_stage_load(
-    spark: SparkSession, root: str, table_dir: str | None = None, name: str = "narrow_stage", stored: DataFrame | None = None
-) -> DataFrame:
+def narrow_stage_load(spark: SparkSession, root: str, table_dir: str | None = None, name: str = "narrow_stage") -> DataFrame:
     """Load offered batches into the narrow staging table, numbering accepted rows from 1 by 1.
 
-    Ids follow (batch_id, line_no) and continue from the stored maximum when
-    ``stored`` (the current table) is given; rejected batches use no ids, and
-    batches that are stored already change nothing.
+    Ids follow (batch_id, line_no).  A further load into the same folder adds to
+    its table: ids continue from the stored maximum, rejected batches use none,
+    and batches that are stored already change nothing.
     """
-    return load_narrow(offered_batches(spark, root, "narrow"), table_dir or new_work_dir(spark, name), name, stored)
+    return load_narrow(offered_batches(spark, root, "narrow"), table_dir or new_work_dir(spark, name), name)
 
 
-def load_narrow(offered: DataFrame, base: str, name: str, stored: DataFrame | None = None) -> DataFrame:
-    """Store the accepted ``offered`` rows below ``base``; returns and names the table with all rows."""
+def load_narrow(offered: DataFrame, base: str, name: str) -> DataFrame:
+    """Add the accepted ``offered`` rows to the table below ``base``; returns and names the whole table."""
     spark = offered.sparkSession
-    if stored is not None:
+    earlier = versions(spark, base)
+    parts, start = (earlier[-1]["parts"] if earlier else []), 0
+    if parts:
+        stored = read_parts(spark, parts, NARROW_SCHEMA)
         offered = offered.join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
+        start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     rows, violations = narrow_candidates(offered)
     accepted = rows.join(violations.select("batch_id").distinct(), "batch_id", "left_anti")
     numbered = with_positions(accepted.select("batch_id", "line_no", "some_string"), [F.col("batch_id"), F.col("line_no")], "_pos")
-    start = 0
-    if stored is not None:
-        start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     table = numbered.select(
         (F.col("_pos") + F.lit(start)).cast("bigint").alias("id"),
         "some_string",
         F.col("batch_id").cast("bigint"),
         F.col("line_no").cast("int"),
     )
-    path = f"{base}/v1"
-    table.write.parquet(path)
-    violations.withColumn("width", F.lit(NARROW_WIDTH)).write.parquet(f"{base}/violations")
-    out = publish(spark, name, path)
-    if stored is not None:
-        out = stored.unionByName(out)
-        out.createOrReplaceTempView(name)
-    return out
+    parts = [*parts, {"data": write_part(table, base)}]
+    add_version(spark, base, parts, violations=write_part(violations.withColumn("width", F.lit(NARROW_WIDTH)), base, "violations"))
+    return publish(read_parts(spark, parts, NARROW_SCHEMA), name)
 
 
-def narrow_stage_second_load(spark: SparkSession, root: str, before: str = "2024-01-01", name: str = "narrow_stage") -> DataFrame:
+def narrow_stage_second_load(
+    spark: SparkSession, root: str, before: str = "2024-01-01", table_dir: str | None = None, name: str = "narrow_stage"
+) -> DataFrame:
     """Load the batches that arrived before a day, then offer the whole feed again.
 
     Shows that ids continue and that nothing is stored twice: ``load_no`` tells
     which of the two loads stored a row.
     """
+    base = table_dir or new_work_dir(spark, name)
     arrived = read_table(spark, root, "stage_batches", ["batch_id", "loaded_at"]).groupBy("batch_id").agg(F.min("loaded_at").alias("first"))
     early = arrived.where(F.col("first") < F.lit(before).cast("timestamp_ntz")).select("batch_id")
     offered = offered_batches(spark, root, "narrow")
-    first = load_narrow(offered.join(early, "batch_id", "left_semi"), new_work_dir(spark, name), name)
-    last_id = first.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    both = load_narrow(offered, new_work_dir(spark, name), name, first)
-    return both.withColumn("load_no", F.when(F.col("id") <= last_id, 1).otherwise(2))
+    last_id = load_narrow(offered.join(early, "batch_id", "left_semi"), base, name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return load_narrow(offered, base, name).withColumn("load_no", F.when(F.col("id") <= last_id, 1).otherwise(2))
 
 
 # ------------------------------------------------------ restartable keyed load
@@ -253,70 +246,58 @@ def stage_load_restart(
 ) -> DataFrame:
     """Run the keyed load incrementally in ascending batch-id chunks, resumable after a stop.
 
-    Layout below ``table_dir``: ``data/<attempt>`` holds each chunk's rows and
-    ``applied/<chunk>`` a commit record naming the data folder and the list of
-    batches decided.  A chunk counts only once its record exists, so a chunk
-    written partly before a stop leaves no rows; a restart takes up every batch
-    that no record lists, also one that arrives late with a lower id.  ``stop_after`` ends the run after that many chunks
-    (to stop early on purpose).
+    Each chunk becomes a part of the table and a version of its own, which also
+    lists the batches decided so far.  A chunk written partly before a stop
+    leaves no rows, and a restart takes up every batch that is not listed.
+
+    A late batch with a lower id may take keys that later batches already
+    stored, and so free others.  All decisions from its place on are therefore
+    taken again, and one version replaces the parts that held them: the table
+    always equals a full load of the batches decided so far.  ``stop_after``
+    ends the run after that many chunks (to stop early on purpose).
     """
     base = table_dir or new_work_dir(spark, "keyed_stage_incremental")
-    done = applied_chunks(spark, base)
-    n_done = len(done)
     offered = offered_batches(spark, root, "keyed")
-    if done:
-        offered = offered.join(spark.read.parquet(*[c["batches"] for c in done]), "batch_id", "left_anti")
+    parts, cuts = current_parts(spark, base), []
+    waiting = offered.select("batch_id").distinct()
+    if parts:
+        waiting = waiting.join(spark.read.parquet(*[part["batches"] for part in parts]), "batch_id", "left_anti")
+        first = waiting.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return read_parts(spark, parts, KEYED_SCHEMA)
+        decided = parts[-1]["last"]
+        parts = [part for part in parts if part["last"] < first]
+        if first < decided:
+            cuts, waiting = [decided], waiting.where(F.col("batch_id") > decided)
+        if parts:
+            offered = offered.where(F.col("batch_id") > parts[-1]["last"])
+    if chunks > 1:
+        cuts += waiting.agg(F.percentile_approx("batch_id", [i / chunks for i in range(1, chunks)])).first()[0] or []
     rows, violations = keyed_candidates(offered)
-    ids = rows.select("batch_id").distinct()
-    cuts = sorted(set(ids.approxQuantile("batch_id", [i / chunks for i in range(1, chunks)], 0.001))) if chunks > 1 else []
-    bounds = [*cuts, None]
-    lo = None
-    ran = 0
-    for hi in bounds:
-        if stop_after is not None and ran >= stop_after:
+    low = None
+    for ran, high in enumerate([*sorted(set(cuts)), None]):
+        if ran == stop_after:
             break
-        sel = F.lit(True)
-        if lo is not None:
-            sel = sel & (F.col("batch_id") > lo)
-        if hi is not None:
-            sel = sel & (F.col("batch_id") <= hi)
-        chunk_rows = rows.filter(sel)
-        lo = hi
-        if not chunk_rows.limit(1).count():
+        chosen = F.lit(True) if low is None else F.col("batch_id") > low
+        if high is not None:
+            chosen &= F.col("batch_id") <= high
+        low = high
+        chunk = rows.where(chosen)
+        last = chunk.agg(F.max("batch_id")).first()[0]
+        if last is None:
             continue
-        stored = stored_table(spark, base)
-        stored_keys = stored.select("test_id") if stored is not None else None
-        table, _ = accept_keyed(chunk_rows, violations.filter(sel), stored_keys)
-        data_path = f"{base}/data/{uuid.uuid4().hex}"
-        table.write.parquet(data_path)
-        batches_path = f"{base}/batches/{uuid.uuid4().hex}"
-        chunk_rows.select("batch_id").distinct().write.parquet(batches_path)
-        record = {"chunk": n_done, "batches": batches_path, "data": data_path}
-        spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(
-            f"{base}/applied/{n_done:08d}"
-        )
-        n_done += 1
-        ran += 1
-    final = stored_table(spark, base)
-    return final if final is not None else spark.createDataFrame([], KEYED_SCHEMA)
-
-
-def applied_chunks(spark: SparkSession, base: str) -> list[dict]:
-    """Commit records of the chunks applied so far (a handful of small rows)."""
-    try:
-        recs = spark.read.option("recursiveFileLookup", "true").text(f"{base}/applied").collect()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted((json.loads(r["value"]) for r in recs), key=lambda r: r["chunk"])
-
-
-def stored_table(spark: SparkSession, base: str) -> DataFrame | None:
-    paths = [c["data"] for c in applied_chunks(spark, base)]
-    if not paths:
-        return None
-    return spark.read.schema(KEYED_SCHEMA).parquet(*paths)
+        stored_keys = read_parts(spark, parts, KEYED_SCHEMA).select("test_id") if parts else None
+        table, _ = accept_keyed(chunk, violations.where(chosen), stored_keys)
+        part = {"data": write_part(table, base), "batches": write_part(chunk.select("batch_id").distinct(), base, "batches"), "last": last}
+        parts = [*parts, part]
+        add_version(spark, base, parts)
+    return read_parts(spark, parts, KEYED_SCHEMA)
+
+
+def current_parts(spark: SparkSession, base: str) -> list[dict]:
+    """Parts of the latest version, in the order of their batches."""
+    found = versions(spark, base)
+    return found[-1]["parts"] if found else []
 
 
 # --------------------------------------------------------------- order writes

@@ -1,11 +1,14 @@
 """Staging loads against a sequential, row-by-row simulation of the same rules."""
 
+import random
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from framekit.operators import validate
 from framekit.plans import staging as SG
+from framekit.sources.versions import read_version, versions, write_part
 from tests.compare import assert_same
 
 
@@ -92,15 +95,27 @@ def test_narrow_load_matches_simulation(spark, root):
 
 
 def test_narrow_load_continues_ids(spark, data_dir):
-    root = f"{data_dir.rstrip('/')}/sf0.01"
-    first = SG.narrow_stage_load(spark, root, tempfile.mkdtemp())
+    root, base = f"{data_dir.rstrip('/')}/sf0.01", tempfile.mkdtemp()
+    first = SG.narrow_stage_load(spark, root, base)
     n = first.count()
-    both = SG.narrow_stage_load(spark, root, tempfile.mkdtemp(), stored=first)
+    both = SG.narrow_stage_load(spark, root, base)
     # The same feed again stores nothing twice.
     assert sorted(both.collect()) == sorted(first.collect()) and n > 0
     assert spark.table("narrow_stage").count() == n
 
 
+def test_loads_and_updates_repeat_in_one_folder(spark, data_dir):
+    root, base = f"{data_dir.rstrip('/')}/sf0.01", tempfile.mkdtemp()
+    loaded = sorted(SG.keyed_stage_load(spark, root, base).collect())
+    updated = sorted(SG.keyed_stage_update(spark, root, base).collect())
+    assert sorted(SG.keyed_stage_update(spark, root, base).collect()) == updated
+    assert [r["version"] for r in versions(spark, base)] == [1, 2, 3, 4, 5]
+    # Data without a record, as after a stop before it was added, changes nothing.
+    write_part(spark.createDataFrame([(-1, 0, "unlisted", None)], SG.UPDATED_SCHEMA), base)
+    assert sorted(read_version(spark, base, SG.UPDATED_SCHEMA).collect()) == updated
+    assert sorted(read_version(spark, base, SG.KEYED_SCHEMA, version=1).collect()) == loaded
+
+
 def test_second_load_continues_ids(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.01"
     rows = SG.narrow_stage_second_load(spark, root).collect()
@@ -117,24 +132,55 @@ def test_violations_explain_every_rejected_batch(spark, data_dir):
     keys = [(r.batch_id, r.line_no, r.rule) for r in found]
     assert len(set(keys)) == len(keys) and all(r.line_no is not None for r in found)
     offered = {r[0] for r in SG.offered_batches(spark, root, "keyed").select("batch_id").distinct().collect()}
-    kept = {r[0] for r in spark.read.parquet(f"{base}/v1").select("batch_id").distinct().collect()}
+    kept = {r[0] for r in read_version(spark, base, SG.KEYED_SCHEMA).select("batch_id").distinct().collect()}
     assert offered - kept == {r.batch_id for r in found} and "stored_key" in {r.rule for r in found}
 
 
-def test_late_batch_with_a_lower_id_is_applied(spark, data_dir):
-    root, early = f"{data_dir.rstrip('/')}/sf0.01", tempfile.mkdtemp()
+def greedy(batches):
+    """Rejected batches and the smallest key that an accepted earlier one holds."""
+    taken, rejected = set(), {}
+    for batch in sorted(batches):
+        blocked = taken & batches[batch]
+        if blocked:
+            rejected[batch] = min(blocked)
+        else:
+            taken |= batches[batch]
+    return rejected
+
+
+@pytest.mark.parametrize("together", [1_000_000, 10])
+def test_conflicts_are_decided_in_batch_order(spark, monkeypatch, together):
+    """A chain of a thousand batches, one key that many offer, and random conflicts; also with a task for every connected set."""
+    monkeypatch.setattr(validate, "MOST_ROWS_TOGETHER", together)
+    rng = random.Random(4)
+    batches = {i: {i, i + 1} for i in range(1_000)}
+    batches |= {2_000 + i: {-1, 5_000 + i} for i in range(50)}
+    batches |= {3_000 + i: {rng.randrange(10_000, 10_200) for _ in range(4)} for i in range(200)}
+    rows = spark.createDataFrame([(k, b) for b, keys in batches.items() for k in keys], "test_id long, batch_id long")
+    stored = spark.createDataFrame([(0,), (10_005,)], "test_id long")
+    found = {r.batch_id: r.test_id for r in validate.resolve_key_conflicts(rows, stored).collect()}
+    blocked = {b: min(keys & {0, 10_005}) for b, keys in batches.items() if keys & {0, 10_005}}
+    assert found == blocked | greedy({b: keys for b, keys in batches.items() if b not in blocked})
+
+
+def test_late_batches_give_the_same_rows_as_a_full_load(spark, data_dir):
+    """Batches that others depend on arrive after all others were decided, together with new ones."""
+    root, early = f"{data_dir.rstrip('/')}/sf0.1", tempfile.mkdtemp()
     feed = spark.read.parquet(f"{root}/stage_batches.parquet")
-    held_back = SG.keyed_stage_load(spark, root).agg({"batch_id": "min"}).first()[0]
-    feed.where(feed.batch_id != held_back).write.parquet(f"{early}/stage_batches.parquet")
+    whole = {r["test_id"]: tuple(r) for r in SG.keyed_stage_load(spark, root).collect()}
+    last = max(r[3] for r in whole.values())
+    feed.where(~feed.batch_id.isin(3, 40) & (feed.batch_id < last - 20)).write.parquet(f"{early}/stage_batches.parquet")
     base = tempfile.mkdtemp()
-    SG.stage_load_restart(spark, early, base)
-    assert SG.stage_load_restart(spark, root, base).count() == SG.keyed_stage_load(spark, root).count()
+    before = SG.stage_load_restart(spark, early, base).collect()
+    stopped = SG.stage_load_restart(spark, root, base, stop_after=1)
+    assert {tuple(r) for r in stopped.collect()} == {r for r in whole.values() if r[3] <= max(b.batch_id for b in before)}
+    assert {r["test_id"]: tuple(r) for r in SG.stage_load_restart(spark, root, base).collect()} == whole
 
 
 def test_restart_after_stop_equals_full_load(spark, root):
     base = tempfile.mkdtemp()
     SG.stage_load_restart(spark, root, base, chunks=4, stop_after=1)
-    first = SG.applied_chunks(spark, base)
+    first = SG.current_parts(spark, base)
     assert len(first) == 1
     # A chunk written but never recorded (a stop mid-write) must leave no rows.
     spark.createDataFrame([(999999999, 0, "orphan", 999999999)], SG.KEYED_SCHEMA).write.parquet(f"{base}/data/unrecorded")
