@@ -178,17 +178,27 @@ def _class_char(ch: str) -> str:
     return "\\" + ch if ch in "\\^-[]&" else ch
 
 
+#: Stands for the dotted capital I while letters are folded: its lower case would be an i and a dot, and so match an i.
+DOTTED_I, ITS_PLACE = "\u0130", "\ue130"
+
+
+def folded(c: Column | str) -> Column:
+    """Text in lower case, where only letters that differ by case become equal."""
+    return F.lower(F.translate(_col(c), DOTTED_I, ITS_PLACE))
+
+
 def like_match(c: Column | str, pattern: str) -> Column:
     """Case-insensitive whole-string wildcard match with bracket classes."""
-    return F.regexp_like(F.lower(_col(c)), F.lit(like_to_regex(pattern.lower())))
+    return F.regexp_like(folded(c), F.lit(like_to_regex(pattern.replace(DOTTED_I, ITS_PLACE).lower())))
 
 
 def regex_match(c: Column | str, pattern: str, flags: str = "") -> Column:
     """Regular-expression match; flag ``i`` folds case for all letters."""
     if "i" in flags:
         # Lower case on both sides; Java's own folding takes the dotless i for an i.
+        pattern = pattern.replace(DOTTED_I, ITS_PLACE)
         lowered = re.sub(r"\\(?:[pP]\{[^}]*\}|.)|[^\\]+", lambda m: m[0] if m[0][0] == "\\" else m[0].lower(), pattern)
-        return F.regexp_like(F.lower(_col(c)), F.lit(lowered))
+        return F.regexp_like(folded(c), F.lit(lowered))
     return F.regexp_like(_col(c), F.lit(pattern))
 
 

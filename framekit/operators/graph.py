@@ -15,17 +15,25 @@ turn one rest into the other, so one piece of the rest survives as well.
 ``connected_components`` labels every vertex with the smallest vertex of its
 component.  It rewrites the edges until every component is a star around its
 smallest vertex, in rounds whose number grows with the logarithm of the
-longest chain; each round is written to the shared work folder.
+longest chain; each round is written to the shared work folder.  So are the
+smallest neighbours that are joined back to the edges: between two stored
+tables Spark can spread the many edges of one vertex over several tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framekit.operators.fuzzy import edit_similarity
 from framekit.sources.tables import stored
 
+#: Strings that a task remembers while it thins out pairs.
+MOST_STRINGS = 1_000_000
+
 
 def _bound(length: F.Column, min_similarity: int) -> F.Column:
     # similarity >= t  <=>  100 * (m - d) / m >= t - 0.5  <=>  d <= m * (100.5 - t) / 100
@@ -83,28 +91,70 @@ def filed_by_pieces(vals: DataFrame, min_similarity: int, block_pairs: int) -> t
     )
 
 
-def similar_pairs(keys: DataFrame, col: str, min_similarity: int, block_pairs: int = 1_000_000) -> DataFrame:
-    """All unordered pairs (a, b), a < b, of distinct values of ``col`` with
-    edit similarity >= ``min_similarity``; columns ``a``, ``b``."""
+def _blocks(keys: DataFrame, col: str, min_similarity: int, block_pairs: int) -> tuple[DataFrame, DataFrame]:
     if not 0 < min_similarity <= 100:
         raise ValueError("threshold must be in 1..100")
     vals = stored(keys.select(F.col(col).alias("s")).where("s <> ''").distinct(), "distinct-strings")
-    longer, other = filed_by_pieces(vals, min_similarity, block_pairs)
+    return filed_by_pieces(vals, min_similarity, block_pairs)
+
+
+def similar_pairs(keys: DataFrame, col: str, min_similarity: int, block_pairs: int = 1_000_000) -> DataFrame:
+    """All unordered pairs (a, b), a < b, of distinct values of ``col`` with
+    edit similarity >= ``min_similarity``; columns ``a``, ``b``."""
+    longer, other = _blocks(keys, col, min_similarity, block_pairs)
     cand = longer.select("block", F.col("s").alias("b")).join(other.select("block", F.col("s").alias("a")), "block").where("a <> b")
     cand = cand.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return cand.filter(edit_similarity("a", "b") >= min_similarity)
 
 
+def without_circles(pairs: DataFrame) -> DataFrame:
+    """Leave out pairs (a, b) whose ends are joined by others in the same task, so that n strings keep fewer than n pairs there.
+
+    What is connected stays connected.  A task keeps the strings it has seen
+    and forgets them when there are too many, which only lets more pairs pass.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict = {}
+
+        def root(v: str) -> str:
+            while (up := parents.setdefault(v, v)) != v:
+                parents[v] = v = parents[up]
+            return v
+
+        for batch in batches:
+            if len(parents) > MOST_STRINGS:
+                parents.clear()
+            keep = []
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = root(a), root(b)
+                keep.append(a != b)
+                parents[a] = b
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(thin, pairs.schema)
+
+
+def similar_links(keys: DataFrame, col: str, min_similarity: int, block_pairs: int = 1_000_000) -> DataFrame:
+    """Enough of the pairs of :func:`similar_pairs` to connect the same strings: about as many as there are strings.
+
+    Pairs are thinned out where they are found, before any of them is shuffled.
+    """
+    longer, other = _blocks(keys, col, min_similarity, block_pairs)
+    found = longer.select("block", F.col("s").alias("b")).join(other.select("block", F.col("s").alias("a")), "block")
+    return without_circles(found.where("a <> b").where(edit_similarity("a", "b") >= min_similarity).select("a", "b"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest of its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")), "components")
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them; ``a`` is the larger end."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "components")
     siblings = edges.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return siblings.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framekit.operators.graph import connected_components, similar_pairs
+from framekit.operators.graph import connected_components, similar_links
 from framekit.plans.orders import city_name_normalize
 
 
@@ -16,7 +16,7 @@ def city_clusters(keys: DataFrame, col: str = "city_key", min_similarity: int =
     and ``cluster_size``.
     """
     vals = keys.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    edges = similar_pairs(vals, "v", min_similarity)
+    edges = similar_links(vals, "v", min_similarity)
     comp = connected_components(vals, edges, "v")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(

@@ -231,3 +231,10 @@ def test_dotless_i_is_no_vowel(spark):
 def test_base64_with_a_line_break_is_invalid(spark):
     df = spark.createDataFrame([("QUJD",), ("QUJD\n",)], "s string")
     assert [r[0] for r in df.select(F.regexp_like("s", F.lit(C.BASE64_TEXT))).collect()] == [True, False]
+
+
+def test_dotted_capital_i_is_no_vowel(spark):
+    df = spark.createDataFrame([("İzmir",), ("Izmir",), ("izmiR",), ("ızmir",)], "city string")
+    for found in (T.like_match("city", "[aeiou]%"), T.regex_match("city", "^[aeiou]", "i")):
+        assert [r[0] for r in df.select(found).collect()] == [False, True, True, False]
+    assert df.where(T.like_match("city", "İ%")).count() == df.where(T.regex_match("city", "^İ", "i")).count() == 1

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from framekit.operators.graph import connected_components, filed_by_pieces, similar_pairs
+from framekit.operators import graph
+from framekit.operators.graph import connected_components, filed_by_pieces, similar_links, similar_pairs
 
 
 def plain_components(vertices, edges):
@@ -73,3 +74,16 @@ def test_common_start_is_no_single_block(spark):
         return longer.groupBy("block").count().agg(F.max("count")).first()[0]
 
     assert largest(1000) * 4 < largest(10**9)
+
+
+@pytest.mark.parametrize("most", [1_000_000, 50])
+def test_links_are_few_and_connect_the_same_names(spark, monkeypatch, most):
+    """Names so alike that nearly all pairs are similar, and others."""
+    monkeypatch.setattr(graph, "MOST_STRINGS", most)
+    alike = [f"saint petersburg am see {i:03d}" for i in range(300)]
+    names = alike + names_with_common_start(120)
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    pairs, links = ([tuple(r) for r in of(df, "name", 80).collect()] for of in (similar_pairs, similar_links))
+    assert plain_components(names, links) == plain_components(names, pairs)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(pairs) > 40_000 and (most < len(names) or len(links) < tasks * len(names))
