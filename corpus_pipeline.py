@@ -12,8 +12,10 @@ more than the tasks it was running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framekit.llm.decontaminate import without_leaks
+from framekit.llm.keys import set_aside
 from framekit.llm.language import UNDETERMINED, learned, with_language
 from framekit.llm.mixing import mixture
 from framekit.llm.sharding import with_shard
@@ -26,7 +28,8 @@ SHARDS = 24
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose language cannot be told: those without any letter."""
-    return with_language(docs, learned(docs)).where(f"lang_pred <> '{UNDETERMINED}'").select(*docs.columns)
+    texts = set_aside(docs, text=F.col("text"))
+    return with_language(texts, learned(docs)).where(f"lang_pred <> '{UNDETERMINED}'").select("row.*")
 
 
 def near_duplicates_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

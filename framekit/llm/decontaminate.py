@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framekit.llm.keys import set_aside
 from framekit.sources.tables import read_table, stored
 
 SEED_WORDS = 3
@@ -207,10 +208,10 @@ def leaks(
 
 
 def without_leaks(df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``df`` that hold no copy of a test item."""
+    """Rows of ``df`` that hold no copy of a test item; NULL and empty texts hold none."""
     found = leaks(df, items, id_col, text_col).select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_text")).distinct()
-    same = df[id_col].eqNullSafe(F.col("leaked_id")) & (F.xxhash64(df[text_col]) == F.col("leaked_text"))
-    return df.join(found, same, "left_anti")
+    rows = set_aside(df, own_id=F.col(id_col), own_text=F.xxhash64(text_col))
+    return rows.join(found, F.expr("own_id <=> leaked_id AND own_text = leaked_text"), "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

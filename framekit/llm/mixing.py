@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from framekit.llm.keys import row_key
+from framekit.llm.keys import row_key, set_aside
 from framekit.sources.tables import read_table, stored
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -146,7 +146,7 @@ def mixed(
         F.col("source").alias("of"), F.col("cell").alias("at"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start")
     )
     inside = (
-        Window.partitionBy("source", "cell").orderBy("rank", "doc_id", "size")
+        Window.partitionBy("source", "cell").orderBy("rank", "doc_id", "size", "row_key")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = (
@@ -175,12 +175,13 @@ def mixture(df: DataFrame, weights: Sequence[float], id_col: str = "doc_id", tex
     """The rows of ``df`` as the mix takes them: left out, once or repeated.
 
     A document at the edge of a quota is taken when at least half of it is.
+    NULL, empty and blank texts have no words and are left out.
     """
     taken = mixed(df, weights, id_col, text_col, source_col).groupBy("row_key").agg(
         F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("copies")
     )
-    rows = df.withColumn("row_key", row_key(id_col, text_col)).join(taken.where("copies > 0"), "row_key")
-    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*df.columns)
+    rows = set_aside(df, row_key=row_key(id_col, text_col)).join(taken.where("copies > 0"), "row_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

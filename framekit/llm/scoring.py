@@ -256,7 +256,10 @@ def scored(df: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "
     all_tokens, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     short = tokens.where(F.octet_length("token") <= COMMON_WORD_BYTES)
     common = {r["token"].encode(): log10(r["n"] + 1) for r in short.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).collect()}
-    end = common.pop(END_TOKEN.encode(), None)
+    # Every text ends, but where texts are few and long, many words are more frequent than the end.
+    common.pop(END_TOKEN.encode(), None)
+    ends = tokens.where(F.col("token") == END_TOKEN).first()
+    end = log10(ends["n"] + 1) if ends else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from framekit.llm.keys import set_aside
 from framekit.sources.tables import read_table, stored
 
 #: Hash bits of the first, coarse sums, and how many each refinement adds.
@@ -184,9 +185,8 @@ def with_shard(df: DataFrame, shards: int, text_col: str = "text", overhead: int
     shards leave the last shards empty.
     """
     cuts = _cuts_of(df.select(*_sized(df, text_col, overhead)), shards)
-    columns = [c for c in df.columns if c.lower() != "shard"]
-    hashed = df.select(*columns, F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
-    return hashed.withColumn("shard", _shard(cuts)).select(*columns, "shard")
+    hashed = set_aside(df.drop("shard"), text_hash=F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    return hashed.select("row.*", _shard(cuts).alias("shard"))
 
 
 def sharded_rows(

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from framekit.llm.keys import row_key
+from framekit.llm.keys import row_key, set_aside
 from framekit.operators.graph import connected_components
 from framekit.sources.tables import read_table, stored
 
@@ -228,11 +228,15 @@ def near_duplicates(
 
 
 def without_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of every group of near-duplicates: the one with the smallest id."""
+    """One row of every group of near-duplicates: the one with the smallest id.
+
+    NULL, empty and blank texts are one group.
+    """
     found = near_duplicates(df, id_col, text_col).where("kept")
     keys = found.select(F.concat_ws(":", "text_hash", "doc_id").alias("row_key")).distinct()
     # Rows that repeat id and text share a key, so the join has them together already.
-    return df.withColumn("row_key", row_key(id_col, text_col)).join(keys, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    rows = set_aside(df, row_key=row_key(id_col, text_col))
+    return rows.join(keys, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def hex_digits(value: Column) -> Column:

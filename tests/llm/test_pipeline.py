@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,12 +15,17 @@ def test_stages_on_odd_rows(spark, odd_documents, documents, tmp_path):
     rows += [(200, clean[100] + " changed", "en", "s0"), (201, f"{text(40)} {items[1]} {text(40)}", "en", "s1"), (202, "123 456", "en", "s2")]
     spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(rows).unionByName(odd_documents)
+    # Names that the stages use themselves; the values must stay with their rows.
+    clashing = ("text_hash", "copies", "row_key", "cell", "shard_ends", "lang_pred", "score", "leaked_id", "leaked_text", "row", "col")
+    docs = docs.withColumns({name: F.concat_ws("/", F.lit(name), "doc_id", "lang") for name in clashing})
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, str(tmp_path))
-        assert out.columns == docs.columns
+        # The shard is new and comes last.
+        assert out.columns == (docs.columns if name != "sharding" else [c for c in docs.columns if c != "shard"] + ["shard"])
         docs = spark.createDataFrame(out.collect(), out.schema)
         kept[name] = Counter(r.doc_id for r in docs.collect())
+        assert docs.where(" OR ".join(f"`{name}` <> concat_ws('/', '{name}', doc_id, lang)" for name in clashing)).count() == 0
     language, near, leaks, mixed, shards = kept.values()
     assert not {2, 3, 4, 202} & set(language) and language[1] == 3
     assert 200 not in near and near[1] == 2 and set(clean) <= set(near)

@@ -5,7 +5,9 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from framekit.llm import scoring
 from framekit.llm.scoring import CONTEXTS, LEAD, ROW_BITS, Model, coded, document_scores, huffman, scored, text_bits
 
 
@@ -55,3 +57,9 @@ def test_odd_rows(spark, documents, odd_documents):
     unseen = scored(df.selectExpr("doc_id", "text", "false AS learns"), "learns").collect()
     assert {r.n_known for r in unseen} == {0} and len(unseen) == len(own)
     assert scored(df.limit(0), "learns").count() == 0
+
+
+def test_the_end_counts_where_other_words_are_more_frequent(documents, monkeypatch):
+    monkeypatch.setattr(scoring, "COMMON_WORDS", 2)
+    rows = scored(documents([(1, "a b c " * 9), (2, "a b c")]).withColumn("learns", F.lit(True)), "learns").collect()
+    assert {r.doc_id: r.n_known for r in rows} == {1: 28, 2: 4}
