@@ -5,10 +5,15 @@ bytes.  Hashed contexts of several lengths each predict every bit from how
 often it was 0 or 1 after them in the training texts.  The predictions are
 combined in the logistic domain by weights that a gate (the place in the word)
 selects, and the weights are refined after every stretch of the text, from what
-has been read so far only.  The summed cost is the text's total in bits.
-
-Beside it stands a plain word model with add-one smoothing.  Both read the same
-events: words in lower case (A-Z), parted by one space, and the end of the text.
+has been read so far only.
+
+The byte contexts have a fixed size, so that every task can hold them.  What
+grows with the corpus is a table of all its words, which also gives a plain word
+model with add-one smoothing.  A text's score mixes both word by word: a word is
+either spelled bit by bit or named by the table, and how far each is trusted
+follows from the words read before.  Frequent words are known to every task, all
+others are looked up by a join.  Both models read the same events: words in
+lower case (A-Z), parted by one space, and the end of the text.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from math import log, log10
+from math import log, log1p, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +59,11 @@ STEP = 1 / 12
 #: Holds back the refinement of weights while little has been read.
 DAMPING = 20
 
+#: Words that each model is trusted for before a text begins.
+TRUST = 2.0
+#: Times that this trust is judged.
+JUDGED = 2
+
 
 class Code(NamedTuple):
     """Huffman code of all bytes: lengths, and by depth the node each byte passes and its turn there (-1 or 1)."""
@@ -191,16 +201,18 @@ def fitted(counts: DataFrame) -> Model:
     return Model(code, logits.ravel())
 
 
-def text_bits(texts: list[bytes], model: Model) -> np.ndarray:
-    """Total bits of every text in the form of ``coded``, without its lead."""
+def byte_costs(texts: list[bytes], model: Model) -> np.ndarray:
+    """What every byte of the texts costs, in natural logarithms; texts have the form of ``coded``, and their leads cost nothing."""
     code = model.code
-    total, order = np.zeros(len(texts)), np.argsort([-len(t) for t in texts], kind="stable")
-    texts = [texts[i] for i in order]
     sizes = np.array([len(t) - len(LEAD) for t in texts])
+    costs, order = np.zeros(sizes.sum(), np.float32), np.argsort(-sizes, kind="stable")
+    places, texts, sizes = (np.cumsum(sizes) - sizes)[order], [texts[i] for i in order], sizes[order]
     weights = np.full((len(texts) * GATES, CONTEXTS), 0.4, np.float32)
     start, stretch = 0, STRETCH
     while live := int(np.searchsorted(-sizes, -start)):
         data, lane, rows, gate = with_contexts([text[start : start + len(LEAD) + stretch] for text in texts[:live]])
+        read = np.minimum(sizes[:live] - start, stretch)
+        place = np.arange(len(data)) + (places[:live] + start - np.cumsum(read) + read)[lane]
         start, stretch = start + stretch, 2 * stretch
         # Bytes by falling code length: those that still have a bit at any depth are the first ones.
         by_length = np.argsort((255 - code.lengths).astype(np.uint8)[data], kind="stable")
@@ -231,18 +243,72 @@ def text_bits(texts: list[bytes], model: Model) -> np.ndarray:
                 x *= x
                 x *= bend
                 down[k, :end] += x
-        total[:live] += np.bincount(lane, cost, live) / log(2)
+        costs[place[by_length]] = cost
         # One damped Newton step per weight on what the stretch has shown.
         for k in range(CONTEXTS):
             moved = STEP * np.bincount(own, up[k], live * GATES)
             weights[: live * GATES, k] += moved / (CONTEXTS * STEP**2 * np.bincount(own, down[k], live * GATES) + DAMPING)
-    bits = np.empty(len(texts))
-    bits[order] = total
-    return bits
+    return costs
+
+
+def text_bits(texts: list[bytes], model: Model) -> np.ndarray:
+    """Total bits of every text by the byte contexts alone."""
+    sizes = np.array([len(t) - len(LEAD) for t in texts])
+    return np.add.reduceat(byte_costs(texts, model), np.cumsum(sizes) - sizes, dtype=np.float64) / log(2)
+
+
+class Words(NamedTuple):
+    """Word table as tasks know it: log(n + 1) of frequent words and of the end, and the log of what it is divided by."""
+
+    common: dict[bytes, float]
+    end: float | None
+    whole: float
+
+
+def mixed(texts: list[list[bytes]], model: Model, table: Words) -> tuple[np.ndarray, np.ndarray, list[dict[str, list[float]]]]:
+    """Log probability and bytes of every text, given as its words, and what words outside ``common`` can add.
+
+    Each word is taken with the space or end after it, an empty text as its end.
+    For a word that is looked up later, the text's result counts its spelling
+    only; the third value holds, per text and word, the log odds of each
+    occurrence being named by the table, short of the word's own log(n + 1).
+    """
+    data = [coded(words) for words in texts]
+    joined = np.frombuffer(b"".join(text[len(LEAD) :] for text in data), np.uint8)
+    closes = np.flatnonzero((joined == 32) | (joined == END[0]))
+    spelled = -np.add.reduceat(byte_costs(data, model), np.concatenate([[0], closes[:-1] + 1]), dtype=np.float64)
+    known = table.common if table.end is None else table.common | {END_TOKEN.encode(): table.end}
+    parts = [words or [END_TOKEN.encode()] for words in texts]
+    tokens = [token for part in parts for token in part]
+    named = np.array([known.get(token, np.nan) for token in tokens])
+    sizes = np.array([len(part) for part in parts])
+    first, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(parts)), sizes)
+    # The table's probability of going on after the first word, or of ending after the last one.
+    shift = np.full(len(tokens), -table.whole)
+    if table.end is not None:
+        filled = np.array([bool(words) for words in texts])
+        ends = table.end - table.whole
+        goes_on = log1p(-np.exp(ends))
+        shift[first[filled]] += goes_on
+        shift[(first + sizes - 1)[filled]] += ends - goes_on
+    odds, seen = named + shift - spelled, ~np.isnan(named)
+    # How often spelling was the better guess among the words before, judged anew with the trust that this gives.
+    places, trust = np.cumsum(seen) - seen, np.full(len(tokens), 0.5)
+    for _ in range(JUDGED):
+        told = np.where(seen, 1 / (1 + np.exp(np.clip(odds + np.log(1 / trust - 1), -500, 500))), 0)
+        total = np.cumsum(told) - told
+        trust = (TRUST + total - total[first][text]) / (2 * TRUST + places - places[first][text])
+    lean = np.log(1 / trust - 1)
+    rest = shift - spelled + lean
+    score = np.log(trust) + spelled + np.logaddexp(0, np.where(seen, odds + lean, -np.inf))
+    later: list[dict[str, list[float]]] = [{} for _ in texts]
+    for i in np.flatnonzero(~seen).tolist():
+        later[text[i]].setdefault(tokens[i].decode(), []).append(float(rest[i]))
+    return np.bincount(text, score, len(texts)), np.array([len(x) - len(LEAD) for x in data]), later
 
 
 def scored(df: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Both models' log10 probabilities of every text.
+    """Log10 probabilities of every text: by the word model alone, and by both models mixed.
 
     The boolean column ``learns`` names the rows that the models learn from.
     Returns ``doc_id, learns, n_tokens, n_known, train_tokens, base_score,
@@ -255,48 +321,45 @@ def scored(df: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "
     tokens = counts.where("token IS NOT NULL").select("token", "n")
     all_tokens, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     short = tokens.where(F.octet_length("token") <= COMMON_WORD_BYTES)
-    common = {r["token"].encode(): log10(r["n"] + 1) for r in short.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).collect()}
+    common = {r["token"].encode(): log(r["n"] + 1) for r in short.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).collect()}
     # Every text ends, but where texts are few and long, many words are more frequent than the end.
     common.pop(END_TOKEN.encode(), None)
     ends = tokens.where(F.col("token") == END_TOKEN).first()
-    end = log10(ends["n"] + 1) if ends else None
+    table = Words(common, log(ends["n"] + 1) if ends else None, log(all_tokens + distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                texts, found = [], []
-                for text in part.column(2).to_pylist():
-                    words = words_of(text)
-                    texts.append(coded(words))
-                    known = [common[word] for word in words if word in common]
-                    rare = Counter(word for word in words if word not in common)
-                    found.append((
-                        len(words) + 1, len(known) + (end is not None), sum(known) + (end or 0.0), len(texts[-1]) - len(LEAD),
-                        [{"token": word.decode(), "times": n} for word, n in rare.items()],
-                    ))
-                n_tokens, n_known, logs, size, rare = zip(*found)
-                bits = text_bits(texts, model)
+                texts = [words_of(text) for text in part.column(2).to_pylist()]
+                logs = [[common[word] for word in words if word in common] for words in texts]
+                scores, sizes, later = mixed(texts, model, table)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(logs),
-                    pa.array(-bits * log10(2)), pa.array(bits / np.array(size)),
-                    pa.array(rare, pa.list_(pa.struct([("token", pa.string()), ("times", pa.int64())]))),
-                ], ["doc_id", "learns", "n_tokens", "known", "logs", "score", "bits_per_byte", "rare"])
+                    part.column(0), part.column(1), pa.array([len(words) + 1 for words in texts], pa.int64()),
+                    pa.array([len(own) + (table.end is not None) for own in logs], pa.int64()),
+                    pa.array([sum(own) + (table.end or 0.0) for own in logs], pa.float64()), pa.array(scores), pa.array(sizes, pa.int64()),
+                    pa.array([[{"token": word, "odds": odds} for word, odds in own.items()] for own in later],
+                             pa.list_(pa.struct([("token", pa.string()), ("odds", pa.list_(pa.float64()))]))),
+                ], ["doc_id", "learns", "n_tokens", "known", "logs", "spelled", "size", "rare"])
 
     schema = (
-        "doc_id long, learns boolean, n_tokens long, known long, logs double, score double, bits_per_byte double, "
-        "rare array<struct<token string, times long>>"
+        "doc_id long, learns boolean, n_tokens long, known long, logs double, spelled double, size long, "
+        "rare array<struct<token string, odds array<double>>>"
     )
     read = stored(rows.mapInArrow(score, schema).select(F.monotonically_increasing_id().alias("place"), "*"), "language-scores")
+    times, own_log = F.size("odds"), F.log(F.col("n") + 1)
+    # log(1 + e^x), which is x itself where e^x would overflow.
+    gained = F.aggregate("odds", F.lit(0.0), lambda total, x: total + F.when(x + own_log > 40, x + own_log).otherwise(F.log1p(F.exp(x + own_log))))
     looked_up = (
         read.select("place", F.inline("rare")).join(tokens, "token").groupBy("place")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        .agg(F.sum(times).alias("more_known"), F.sum(times * own_log).alias("more_logs"), F.sum(gained).alias("gained"))
     )
-    return read.drop("rare").join(looked_up, "place", "left").select(
+    total = F.col("spelled") + F.coalesce("gained", F.lit(0.0))
+    return read.join(looked_up, "place", "left").select(
         "doc_id", "learns", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(log10(all_tokens + distinct + 1))).alias("base_score"),
-        "score", "bits_per_byte",
+        ((F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(table.whole)) / log(10)).alias("base_score"),
+        (total / log(10)).alias("score"), (-total / log(2) / F.col("size")).alias("bits_per_byte"),
     )
 
 

@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from math import log10, log2
+from math import exp, log, log10, log2
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framekit.llm import scoring
-from framekit.llm.scoring import CONTEXTS, LEAD, ROW_BITS, Model, coded, document_scores, huffman, scored, text_bits
+from framekit.llm.scoring import CONTEXTS, JUDGED, LEAD, ROW_BITS, TRUST, Model, Words, byte_costs, coded, document_scores, huffman, mixed, scored, text_bits
 
 
 def tokens(text):
@@ -63,3 +63,46 @@ def test_the_end_counts_where_other_words_are_more_frequent(documents, monkeypat
     monkeypatch.setattr(scoring, "COMMON_WORDS", 2)
     rows = scored(documents([(1, "a b c " * 9), (2, "a b c")]).withColumn("learns", F.lit(True)), "learns").collect()
     assert {r.doc_id: r.n_known for r in rows} == {1: 28, 2: 4}
+
+
+def test_mixing_of_spelled_and_named_words_equals_a_plain_loop():
+    rng = np.random.default_rng(3)
+    model = Model(huffman(rng.integers(0, 1000, 256)), rng.integers(-30, 30, (CONTEXTS << ROW_BITS) * 256).astype(np.int8))
+    count = {b"a": 40, b"bb": 9, b"ccc": 2}
+    table = Words({word: log(n + 1) for word, n in count.items()}, log(11), log(70))
+    texts = [[], [b"a"], [b"new"], [b"a", b"new", b"bb", b"a", b"ccc", b"bb"] * 5, [b"bb", b"a"]]
+    scores, _, later = mixed(texts, model, table)
+    for words, found, rest in zip(texts, scores, later):
+        costs = iter(byte_costs([coded(words)], model))
+        spelled = [exp(-sum(next(costs) for _ in range(len(word) + 1))) for word in words or [b""]]
+        end, total, seen = 11 / 70, 0.0, []
+        for i, (word, own) in enumerate(zip(words or [b""], spelled)):
+            named = (count[word] + 1) / 70 if word in count else 0 if word else end
+            if word:
+                named *= (1 if i else 1 - end) * (1 if i < len(words) - 1 else end / (1 - end))
+            trusts = [0.5]
+            for step in range(JUDGED):
+                told = [t[step] * s / (t[step] * s + (1 - t[step]) * n) for t, s, n in seen]
+                trusts.append((TRUST + sum(told)) / (2 * TRUST + len(seen)))
+            total += log(trusts[-1] * own + (1 - trusts[-1]) * named)
+            if named:
+                seen.append((trusts, own, named))
+        assert found == pytest.approx(total, abs=1e-3)
+        assert {word: len(odds) for word, odds in rest.items()} == Counter(word.decode() for word in words if word == b"new")
+
+
+def test_words_looked_up_count_like_those_at_hand(documents, monkeypatch):
+    df = documents([(i, word) for i, word in enumerate(["a", "a", "a", "b", "b", "some-long-word", None, "never"])]).withColumn("learns", F.col("doc_id") < 7)
+    at_hand = {r.doc_id: r.score for r in scored(df, "learns").collect()}
+    monkeypatch.setattr(scoring, "COMMON_WORDS", 1)
+    assert {r.doc_id: r.score for r in scored(df, "learns").collect()} == pytest.approx(at_hand)
+
+
+def test_more_text_gives_better_scores(spark, data_dir):
+    fold = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    df = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("doc_id IS NOT NULL")
+
+    def held_out(learns):
+        return scored(df.where(~fold | learns).withColumn("learns", fold), "learns").where("NOT learns").agg(F.sum("score")).first()[0]
+
+    assert held_out(F.lit(True)) > held_out(F.col("doc_id") % 10 == 0)
