@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from math import log, log1p, log10
 from typing import NamedTuple
 
@@ -265,28 +266,37 @@ class Words(NamedTuple):
     whole: float
 
 
-def mixed(texts: list[list[bytes]], model: Model, table: Words) -> tuple[np.ndarray, np.ndarray, list[dict[str, list[float]]]]:
-    """Log probability and bytes of every text, given as its words, and what words outside ``common`` can add.
+class Mixed(NamedTuple):
+    """Per text: log probability, bytes, what words outside the common ones can add, known tokens and their summed log(n + 1)."""
+
+    scores: np.ndarray
+    sizes: np.ndarray
+    later: list[dict[str, list[float]]]
+    known: np.ndarray
+    logs: np.ndarray
+
+
+def mixed(texts: list[list[bytes]], model: Model, table: Words) -> Mixed:
+    """Scores of texts that are given as their words.
 
     Each word is taken with the space or end after it, an empty text as its end.
     For a word that is looked up later, the text's result counts its spelling
-    only; the third value holds, per text and word, the log odds of each
-    occurrence being named by the table, short of the word's own log(n + 1).
+    only; ``later`` holds, per text and word, the log odds of each occurrence being named by the table, short of the word's own log(n + 1).
     """
     data = [coded(words) for words in texts]
     joined = np.frombuffer(b"".join(text[len(LEAD) :] for text in data), np.uint8)
     closes = np.flatnonzero((joined == 32) | (joined == END[0]))
     spelled = -np.add.reduceat(byte_costs(data, model), np.concatenate([[0], closes[:-1] + 1]), dtype=np.float64)
-    known = table.common if table.end is None else table.common | {END_TOKEN.encode(): table.end}
     parts = [words or [END_TOKEN.encode()] for words in texts]
     tokens = [token for part in parts for token in part]
-    named = np.array([known.get(token, np.nan) for token in tokens])
+    named = np.fromiter(map(table.common.get, tokens, repeat(np.nan)), np.float64, len(tokens))
     sizes = np.array([len(part) for part in parts])
     first, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(parts)), sizes)
     # The table's probability of going on after the first word, or of ending after the last one.
     shift = np.full(len(tokens), -table.whole)
+    filled = np.array([bool(words) for words in texts])
     if table.end is not None:
-        filled = np.array([bool(words) for words in texts])
+        named[first[~filled]] = table.end
         ends = table.end - table.whole
         goes_on = log1p(-np.exp(ends))
         shift[first[filled]] += goes_on
@@ -304,7 +314,10 @@ def mixed(texts: list[list[bytes]], model: Model, table: Words) -> tuple[np.ndar
     later: list[dict[str, list[float]]] = [{} for _ in texts]
     for i in np.flatnonzero(~seen).tolist():
         later[text[i]].setdefault(tokens[i].decode(), []).append(float(rest[i]))
-    return np.bincount(text, score, len(texts)), np.array([len(x) - len(LEAD) for x in data]), later
+    known, logs = np.bincount(text, seen, len(texts)).astype(np.int64), np.bincount(text, np.where(seen, named, 0), len(texts))
+    if table.end is not None:
+        known, logs = known + filled, logs + filled * table.end
+    return Mixed(np.bincount(text, score, len(texts)), np.array([len(x) - len(LEAD) for x in data]), later, known, logs)
 
 
 def scored(df: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -332,13 +345,11 @@ def scored(df: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = [words_of(text) for text in part.column(2).to_pylist()]
-                logs = [[common[word] for word in words if word in common] for words in texts]
-                scores, sizes, later = mixed(texts, model, table)
+                found = mixed(texts, model, table)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array([len(words) + 1 for words in texts], pa.int64()),
-                    pa.array([len(own) + (table.end is not None) for own in logs], pa.int64()),
-                    pa.array([sum(own) + (table.end or 0.0) for own in logs], pa.float64()), pa.array(scores), pa.array(sizes, pa.int64()),
-                    pa.array([[{"token": word, "odds": odds} for word, odds in own.items()] for own in later],
+                    pa.array(found.known), pa.array(found.logs), pa.array(found.scores), pa.array(found.sizes, pa.int64()),
+                    pa.array([[{"token": word, "odds": odds} for word, odds in own.items()] for own in found.later],
                              pa.list_(pa.struct([("token", pa.string()), ("odds", pa.list_(pa.float64()))]))),
                 ], ["doc_id", "learns", "n_tokens", "known", "logs", "spelled", "size", "rare"])
 

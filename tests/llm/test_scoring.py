@@ -71,7 +71,7 @@ def test_mixing_of_spelled_and_named_words_equals_a_plain_loop():
     count = {b"a": 40, b"bb": 9, b"ccc": 2}
     table = Words({word: log(n + 1) for word, n in count.items()}, log(11), log(70))
     texts = [[], [b"a"], [b"new"], [b"a", b"new", b"bb", b"a", b"ccc", b"bb"] * 5, [b"bb", b"a"]]
-    scores, _, later = mixed(texts, model, table)
+    scores, _, later, *_ = mixed(texts, model, table)
     for words, found, rest in zip(texts, scores, later):
         costs = iter(byte_costs([coded(words)], model))
         spelled = [exp(-sum(next(costs) for _ in range(len(word) + 1))) for word in words or [b""]]
