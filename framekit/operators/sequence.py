@@ -92,18 +92,22 @@ def in_ranges(df: DataFrame, order: list[str], ranges: int) -> DataFrame:
     return stored(dealt.withColumn("_bucket", F.spark_partition_id()), "sequence-ranges")
 
 
-def _local_values(specs: list[Spec], w) -> dict[str, Column]:
+def _local_values(specs: list[Spec], part: list[Column], order: list[str]) -> dict[str, Column]:
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # A frame that reaches to the end is scanned anew for every row; in reverse order it grows by one row instead.
+    back = Window.partitionBy(*part).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    reverse = any(s.kind == "next_nonnull" for s in specs)
     out = {}
     for s in specs:
         c = F.col(s.col)
         if s.kind == "lag":
             out[s.out] = F.lag(c, s.n).over(w)
         elif s.kind == "lead":
-            out[s.out] = F.lead(c, s.n).over(w)
+            out[s.out] = F.lag(c, s.n).over(back) if reverse else F.lead(c, s.n).over(w)
         elif s.kind == "prev_nonnull":
             out[s.out] = F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
         elif s.kind == "next_nonnull":
-            out[s.out] = F.first(c, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+            out[s.out] = F.last(c, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
         elif s.kind == "running_sum":
             out[s.out] = F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0))
         else:
@@ -145,8 +149,7 @@ def neighbours(
         hot_rows = [] if total <= max_rows_per_task else [None]
 
     if not hot_rows:
-        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
-        return df.withColumns(_local_values(specs, w))
+        return df.withColumns(_local_values(specs, [F.col(k) for k in keys], order))
 
     if keys:
         total_hot = sum(r["count"] for r in hot_rows)
@@ -160,7 +163,7 @@ def neighbours(
     part = [F.col(k) for k in keys] + [F.col("_bucket")]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w_all = Window.partitionBy(*part)
-    hot = hot.withColumns(_local_values(specs, w)).withColumns(
+    hot = hot.withColumns(_local_values(specs, part, order)).withColumns(
         {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(w_all)}
     )
     local_types = dict(hot.dtypes)
@@ -191,7 +194,8 @@ def neighbours(
         aggs.append(F.sum(F.col(c)).alias(f"_total_{c}"))
     summary = hot.groupBy(*part).agg(*aggs)
 
-    ws = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_bucket") if keys else Window.orderBy("_bucket")
+    ws = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_bucket")
+    ws_back = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.desc("_bucket"))
     carry_cols = {}
     if n_lag:
         # Every bucket holds at least one row, so n earlier buckets hold n rows.
@@ -205,8 +209,8 @@ def neighbours(
             ws.rowsBetween(Window.unboundedPreceding, -1)
         )
     for c in next_cols:
-        carry_cols[f"_carry_first_{c}"] = F.first(f"_first_{c}", ignorenulls=True).over(
-            ws.rowsBetween(1, Window.unboundedFollowing)
+        carry_cols[f"_carry_first_{c}"] = F.last(f"_first_{c}", ignorenulls=True).over(
+            ws_back.rowsBetween(Window.unboundedPreceding, -1)
         )
     for c in sum_cols:
         carry_cols[f"_carry_sum_{c}"] = F.sum(f"_total_{c}").over(ws.rowsBetween(Window.unboundedPreceding, -1))
@@ -244,6 +248,5 @@ def neighbours(
 
     if cold is None:
         return fixed
-    wc = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order_cols)
-    cold = cold.withColumns(_local_values(specs, wc)).select(*df.columns, *[s.out for s in specs])
+    cold = cold.withColumns(_local_values(specs, [F.col(k) for k in keys], order)).select(*df.columns, *[s.out for s in specs])
     return cold.unionByName(fixed)

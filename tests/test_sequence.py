@@ -62,6 +62,14 @@ def test_many_rows_of_one_time_and_many_large_keys(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, plain(df, ["k"]).collect()))
 
 
+@pytest.mark.parametrize("max_rows", [10, 10_000])
+def test_no_window_reaches_to_the_end(spark, max_rows):
+    """Such a frame is scanned anew for every row, so its time grows with the square of a key's rows."""
+    df = spark.createDataFrame(rows(4), "k int, t int, id int, v int")
+    plan = S.neighbours(df, ["k"], ["t", "id"], SPECS, max_rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan.replace("unboundedpreceding$(), unboundedfollowing$()", "")
+
+
 def test_ranges_split_ties_and_stay_few(spark):
     df = spark.createDataFrame([(0 if i < 3000 else i % 20, 5, i) for i in range(4000)], "k int, t int, id int")
     sizes = S.in_ranges(df, ["k", "t", "id"], 80).groupBy("k", "_bucket").count().collect()
